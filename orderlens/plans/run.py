@@ -29,7 +29,7 @@ MAX_BROADCAST_ROWS = 2_000_000
 @dataclass(frozen=True)
 class EnrichmentRun:
     result: DataFrame
-    row_audit: DataFrame
+    row_audit: DataFrame | None
     dimensions: plan.Dimensions
 
 
@@ -40,11 +40,13 @@ def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 
 def run_enrichment(spark: SparkSession, raw: RawTables, folder: str,
                    options: plan.EnrichOptions = plan.EnrichOptions(),
-                   keep=None) -> EnrichmentRun:
+                   keep=None, publish: bool = True) -> EnrichmentRun:
     """Run the enrichment into ``folder``: dimensions, result and row audit, all as parquet.
 
     ``keep`` optionally filters the UTC facts before the lookups (a backfill's day range); the
-    inputs are always cleaned whole, so the kept rows equal those of a full run.
+    inputs are always cleaned whole, so the kept rows equal those of a full run. With
+    ``publish=False`` the result is returned as a lazy plan for the caller to load, and no row
+    audit is recorded.
     """
     tables = plan.clean_tables(raw)
     orders, orders_obs = _observed(tables.orders, "clean_orders")
@@ -72,8 +74,12 @@ def run_enrichment(spark: SparkSession, raw: RawTables, folder: str,
     if options.fill == "encounter":
         # The encounter walk reads the facts twice; store them once.
         facts = write_and_read(facts, f"{folder}/utc_facts")
-    result = write_and_read(plan.enrich(facts, lookups, raw, options), f"{folder}/result")
+    result = plan.enrich(facts, lookups, raw, options)
+    if publish:
+        result = write_and_read(result, f"{folder}/result")
 
+    if not publish:
+        return EnrichmentRun(result=result, row_audit=None, dimensions=dims)
     counts = [
         ("shop_sellers", raw.shop_sellers.count(), clean.clean_sellers(raw.shop_sellers).count()),
         ("order_lines", raw.order_lines.count(), items_obs.get["rows"]),
