@@ -68,7 +68,8 @@ def row_count(df: DataFrame, subject: str, lo: int | Column = 1,
         F.lit("row_count").alias("check"), F.lit(subject).alias("subject"),
         F.when(ok, 0).otherwise(1).cast("bigint").alias("violations"),
         n.alias("rows"),
-    ).withColumn("passed", F.col("violations") == 0)
+    ).select("check", "subject", "violations", (F.col("violations") == 0).alias("passed"),
+             "rows")
 
 
 def orphans(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str,
