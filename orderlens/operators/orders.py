@@ -122,7 +122,13 @@ def located_totals(items: DataFrame, orders: DataFrame, customers: DataFrame,
     orders and the order-seller aggregate all run on one partitioning of ``order_id``.
     """
     totals = order_seller_totals(join_items_orders(items, orders))
-    located = attach_zip_centroid(attach_customer_zip(totals, customers), centroids)
+    # Rows without a customer zip or a centroid are dropped at the end, so inner joins give the
+    # same rows and leave the planner free to broadcast whichever side is small.
+    zips = customers.select("customer_id", "customer_zip_code_prefix")
+    cents = centroids.select(F.col("zip_code_prefix").alias("customer_zip_code_prefix"),
+                             "latitude", "longitude")
+    located = totals.join(zips, "customer_id", "inner").join(
+        cents, "customer_zip_code_prefix", "inner")
     located = located.select(
         "order_id", "seller_id", "order_purchase_timestamp", "order_delivered_customer_date",
         "total_order_value", F.col("latitude").alias("delivery_location_latitude"),

@@ -118,22 +118,27 @@ def utc_facts(located: DataFrame, options: EnrichOptions = EnrichOptions()) -> D
     })
 
 
-def attach_close(facts: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Attach the calendar close of each fact's purchase day (left join on the day)."""
+def attach_close(facts: DataFrame, calendar: DataFrame, how: str = "left") -> DataFrame:
+    """Attach the calendar close of each fact's purchase day (join on the day)."""
     closes = calendar.select(F.col("calendar_date").alias("purchase_date"),
                              F.col("close").alias("market_sentiment_on_purchase_date"))
-    return facts.join(closes, "purchase_date", "left")
+    if how == "inner":
+        closes = closes.where(F.col("market_sentiment_on_purchase_date").isNotNull())
+    return facts.join(closes, "purchase_date", how)
 
 
-def attach_weather(facts: DataFrame, weather_daily: DataFrame) -> DataFrame:
-    """Attach the weather of the delivery cell on the delivery day (left join on cell and day)."""
+def attach_weather(facts: DataFrame, weather_daily: DataFrame, how: str = "left") -> DataFrame:
+    """Attach the weather of the delivery cell on the delivery day (join on cell and day)."""
     cells = weather.with_delivery_cell(facts)
     table = weather_daily.select(
         F.col("latitude").alias("cell_latitude"), F.col("longitude").alias("cell_longitude"),
         F.col("obs_date").alias("delivery_date"),
         F.col("mean_temp").alias("delivery_date_mean_temp"),
         F.col("precipitation").alias("delivery_date_precipitation_sum"))
-    return cells.join(table, ["cell_latitude", "cell_longitude", "delivery_date"], "left")
+    if how == "inner":
+        table = table.na.drop(subset=["delivery_date_mean_temp",
+                                      "delivery_date_precipitation_sum"])
+    return cells.join(table, ["cell_latitude", "cell_longitude", "delivery_date"], how)
 
 
 def finish(df: DataFrame) -> DataFrame:
@@ -161,7 +166,10 @@ def enrich(facts: DataFrame, dims: Dimensions, raw: RawTables,
         calendar = encounter_closes(facts, raw, options)
     else:
         raise ValueError(f"fill must be 'asof' or 'encounter', not {options.fill!r}")
-    return finish(attach_weather(attach_close(facts, calendar), dims.weather_daily))
+    # Rows without a close or weather are dropped at the end, so inner joins give the same rows
+    # and let adaptive execution broadcast the smaller side, whichever it is.
+    closed = attach_close(facts, calendar, "inner")
+    return finish(attach_weather(closed, dims.weather_daily, "inner"))
 
 
 def seller_order_context(raw: RawTables, options: EnrichOptions = EnrichOptions(),

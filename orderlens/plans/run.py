@@ -10,6 +10,7 @@ folder leaves the same rows.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -38,6 +39,16 @@ def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+def _row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several frames in one job (one aggregate per frame, unioned)."""
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("name"), "rows")
+             for name, df in frames.items()]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return {r["name"]: r["rows"] for r in union.collect()}
+
+
 def run_enrichment(spark: SparkSession, raw: RawTables, folder: str,
                    options: plan.EnrichOptions = plan.EnrichOptions(),
                    keep=None, publish: bool = True) -> EnrichmentRun:
@@ -55,40 +66,52 @@ def run_enrichment(spark: SparkSession, raw: RawTables, folder: str,
     geos, geos_obs = _observed(tables.geolocations, "clean_geolocations")
     tables = plan.CleanTables(orders=orders, items=items, customers=customers, geolocations=geos)
 
-    dims = plan.Dimensions(
-        zip_dimension=write_and_read(plan.zip_dimension(tables.geolocations),
-                                     f"{folder}/zip_dimension"),
-        market_calendar=write_and_read(plan.market_calendar(raw, options),
-                                       f"{folder}/market_calendar"),
-        weather_daily=write_and_read(plan.weather.weather_daily_table(raw.weather_responses),
-                                     f"{folder}/weather_daily"),
-    )
-    lookups = plan.Dimensions(
-        zip_dimension=checked_broadcast(dims.zip_dimension, MAX_BROADCAST_ROWS),
-        market_calendar=checked_broadcast(dims.market_calendar, MAX_BROADCAST_ROWS),
-        weather_daily=dims.weather_daily,
-    )
-    facts = plan.utc_facts(plan.located_totals(tables, lookups.zip_dimension), options)
-    if keep is not None:
-        facts = facts.where(keep)
-    if options.fill == "encounter":
-        # The encounter walk reads the facts twice; store them once.
-        facts = write_and_read(facts, f"{folder}/utc_facts")
-    result = plan.enrich(facts, lookups, raw, options)
-    if publish:
+    # The three dimensions and the raw row counts are independent jobs; submit them together so
+    # their small stages overlap, and let the counts run on while the result is written.
+    pool = ThreadPoolExecutor(max_workers=4)
+    try:
+        raw_counts = pool.submit(_row_counts, {
+            "shop_sellers": raw.shop_sellers, "order_lines": raw.order_lines,
+            "shop_orders": raw.shop_orders, "zip_points": raw.zip_points,
+            "shop_customers": raw.shop_customers,
+            "clean_sellers": clean.clean_sellers(raw.shop_sellers)}) if publish else None
+        zip_dim = pool.submit(write_and_read, plan.zip_dimension(tables.geolocations),
+                              f"{folder}/zip_dimension")
+        calendar = pool.submit(write_and_read, plan.market_calendar(raw, options),
+                               f"{folder}/market_calendar")
+        weather_daily = pool.submit(write_and_read,
+                                    plan.weather.weather_daily_table(raw.weather_responses),
+                                    f"{folder}/weather_daily")
+        dims = plan.Dimensions(zip_dimension=zip_dim.result(), market_calendar=calendar.result(),
+                               weather_daily=weather_daily.result())
+        lookups = plan.Dimensions(
+            zip_dimension=checked_broadcast(dims.zip_dimension, MAX_BROADCAST_ROWS),
+            market_calendar=checked_broadcast(dims.market_calendar, MAX_BROADCAST_ROWS),
+            weather_daily=dims.weather_daily,
+        )
+        facts = plan.utc_facts(plan.located_totals(tables, lookups.zip_dimension), options)
+        if keep is not None:
+            facts = facts.where(keep)
+        if options.fill == "encounter":
+            # The encounter walk reads the facts twice; store them once.
+            facts = write_and_read(facts, f"{folder}/utc_facts")
+        result = plan.enrich(facts, lookups, raw, options)
+        if not publish:
+            return EnrichmentRun(result=result, row_audit=None, dimensions=dims)
         result = write_and_read(result, f"{folder}/result")
+        rows_in = raw_counts.result()
+    finally:
+        pool.shutdown(wait=True)
 
-    if not publish:
-        return EnrichmentRun(result=result, row_audit=None, dimensions=dims)
     counts = [
-        ("shop_sellers", raw.shop_sellers.count(), clean.clean_sellers(raw.shop_sellers).count()),
-        ("order_lines", raw.order_lines.count(), items_obs.get["rows"]),
-        ("shop_orders", raw.shop_orders.count(), orders_obs.get["rows"]),
-        ("zip_points", raw.zip_points.count(), geos_obs.get["rows"]),
-        ("shop_customers", raw.shop_customers.count(), customers_obs.get["rows"]),
+        ("shop_sellers", rows_in["shop_sellers"], rows_in["clean_sellers"]),
+        ("order_lines", rows_in["order_lines"], items_obs.get["rows"]),
+        ("shop_orders", rows_in["shop_orders"], orders_obs.get["rows"]),
+        ("zip_points", rows_in["zip_points"], geos_obs.get["rows"]),
+        ("shop_customers", rows_in["shop_customers"], customers_obs.get["rows"]),
     ]
-    for name, rows_in, rows_out in counts:
-        log.info("cleaned %s: %d rows in, %d rows out", name, rows_in, rows_out)
+    for name, n_in, n_out in counts:
+        log.info("cleaned %s: %d rows in, %d rows out", name, n_in, n_out)
     audit = spark.createDataFrame(
         [(n, i, o, i - o) for n, i, o in counts],
         "table_name string, rows_in bigint, rows_out bigint, dropped bigint")
