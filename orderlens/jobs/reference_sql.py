@@ -680,3 +680,50 @@ SELECT seller_id,
 FROM clean_items GROUP BY 1, 2"""
 
 STREAM_WEATHER_UNPACK = WEATHER_DAILY_TABLE
+
+# --- serving types and loads ------------------------------------------------------------------
+
+_SERVING = (("total_order_value", "DECIMAL(12,2)"),
+            ("market_sentiment_on_purchase_date", "DECIMAL(10,2)"),
+            ("delivery_location_latitude", "DECIMAL(9,6)"),
+            ("delivery_location_longitude", "DECIMAL(9,6)"),
+            ("delivery_date_mean_temp", "DECIMAL(5,2)"),
+            ("delivery_date_precipitation_sum", "DECIMAL(5,2)"))
+
+
+def _fit(c: str, t: str) -> str:
+    return f"TRY_CAST(CAST({c} AS VARCHAR) AS {t})"
+
+
+_REJECT = ("CASE WHEN order_id IS NULL OR length(order_id) > 50 THEN 'order_id' "
+           "WHEN seller_id IS NULL OR length(seller_id) > 50 THEN 'seller_id' "
+           "WHEN order_purchase_timestamp IS NULL THEN 'order_purchase_timestamp' "
+           "WHEN order_delivered_customer_date IS NULL THEN 'order_delivered_customer_date' "
+           + " ".join(f"WHEN {_fit(c, t)} IS NULL THEN '{c}'" for c, t in _SERVING) + " END")
+
+CONFORM_OUTPUT_SCHEMA = _with(*_ENRICHED) + f"""
+SELECT order_id, seller_id, order_purchase_timestamp, order_delivered_customer_date,
+       {", ".join(f"{_fit(c, t)} AS {c}" for c, t in _SERVING)}, {_REJECT} AS reject_reason
+FROM enriched"""
+
+JDBC_BULK_LOAD = f"""WITH conformed AS ({CONFORM_OUTPUT_SCHEMA})
+SELECT * EXCLUDE (reject_reason) FROM conformed WHERE reject_reason IS NULL"""
+
+
+def _early(sql: str, cut: str = "2018-01-01 00:00:00+00") -> str:
+    """The same query over the order, line and customer rows exported before ``cut``."""
+    for table in ("shop_orders", "order_lines", "shop_customers"):
+        sql = sql.replace(f"FROM {table}",
+                          f"FROM (SELECT * FROM {table} WHERE exported_at < TIMESTAMPTZ '{cut}') "
+                          f"{table}")
+    return sql
+
+
+UPSERT_BY_KEY = f"""
+WITH updates AS ({SELLER_ORDER_CONTEXT}),
+target AS ({_early(SELLER_ORDER_CONTEXT)})
+SELECT * FROM updates
+UNION ALL
+SELECT * FROM target t
+WHERE NOT EXISTS (SELECT 1 FROM updates u WHERE u.order_id = t.order_id
+                  AND u.seller_id = t.seller_id)"""

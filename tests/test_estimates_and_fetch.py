@@ -82,3 +82,22 @@ def test_fetch_job_with_injected_transport(spark):
     assert got[-46.625].http_status == 200 and got[-46.625].attempts == 1
     assert json.loads(got[-46.625].body)["daily"]["temperature_2m_mean"] == [20.5]
     assert got[10.125].attempts == 3 and got[10.125].error == "HTTP 503"
+
+
+def test_market_value_correlation_matches_numpy(spark, sf001):
+    import numpy as np
+
+    from orderlens.plans import enrich as plan
+    from orderlens.sources.tables import read_all
+
+    rows = plan.seller_order_context(read_all(spark, sf001)).collect()
+    revenue, close = {}, {}
+    for r in rows:
+        day = r.order_purchase_timestamp.date()
+        revenue[day] = revenue.get(day, 0) + round(r.total_order_value * 100)
+        close[day] = r.market_sentiment_on_purchase_date
+    days = sorted(revenue)
+    expected = np.corrcoef([revenue[d] / 100 for d in days], [close[d] for d in days])[0, 1]
+    got = reports.market_value_correlation(spark, sf001).first()
+    assert got.n_days == len(days)
+    assert abs(got.pearson_r - expected) < 1e-9
