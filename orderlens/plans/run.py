@@ -24,7 +24,7 @@ from orderlens.storage import checked_broadcast, write_and_read
 log = logging.getLogger(__name__)
 
 # Largest lookup dimension that is broadcast to every task; larger ones are joined by shuffle.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 @dataclass(frozen=True)
