@@ -727,3 +727,34 @@ UNION ALL
 SELECT * FROM target t
 WHERE NOT EXISTS (SELECT 1 FROM updates u WHERE u.order_id = t.order_id
                   AND u.seller_id = t.seller_id)"""
+
+SELLER_DELIVERY_PROMISE = f"""
+WITH o AS (
+  SELECT order_id, order_purchase_timestamp AS p, order_delivered_customer_date AS d,
+         order_estimated_delivery_date AS e
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY exported_at,
+             order_delivered_customer_date NULLS FIRST, order_purchase_timestamp NULLS FIRST,
+             customer_id NULLS FIRST) AS rn
+    FROM (SELECT order_id, customer_id, order_status,
+                 {_parse('order_purchase_timestamp')} AS order_purchase_timestamp,
+                 {_parse('order_delivered_customer_date')} AS order_delivered_customer_date,
+                 order_estimated_delivery_date, exported_at
+          FROM shop_orders)
+    WHERE order_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL
+      AND order_delivered_customer_date IS NOT NULL AND order_status = 'delivered')
+  WHERE rn = 1),
+t AS (
+  SELECT order_id, CAST(p AS DATE) AS pl, CAST(d AS DATE) AS dl, {_to_utc('p')} AS pu,
+         {_to_utc('d')} AS du, CAST({_parse('e')} AS DATE) AS promised
+  FROM o),
+{CLEAN_ITEMS_CTE.strip()},
+pairs AS (SELECT DISTINCT order_id, seller_id FROM clean_items)
+SELECT seller_id, CAST(date_trunc('month', pl) AS DATE) AS month, count(*) AS orders,
+       SUM(epoch(du) - epoch(pu)) / count(*) / 86400.0
+         AS mean_delivery_days,
+       count(*) FILTER (WHERE dl > promised) AS late_orders,
+       count(*) FILTER (WHERE dl > promised) / count(*) AS late_share
+FROM pairs JOIN t USING (order_id)
+WHERE pu IS NOT NULL AND du IS NOT NULL
+GROUP BY 1, 2"""

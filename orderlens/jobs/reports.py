@@ -102,3 +102,12 @@ def approx_top_sellers(spark: SparkSession, folder: str) -> DataFrame:
     items = clean.clean_order_items(read_table(spark, folder, "order_lines"))
     return estimates.top_groups(items, "seller_id", 10).select(
         "seller_id", F.col("n").alias("est_lines"))
+
+
+def seller_delivery_promise(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller and local purchase month: delivered orders, mean delivery days, late share."""
+    from orderlens.operators.delivery import seller_delivery_promise as promise
+    orders = clean.clean_orders(read_table(spark, folder, "shop_orders"),
+                                extra=("order_estimated_delivery_date",))
+    items = clean.clean_order_items(read_table(spark, folder, "order_lines").repartition("order_id"))
+    return promise(orders, items)
