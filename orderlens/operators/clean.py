@@ -43,8 +43,8 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
     """One row per key: the smallest in ``order`` (ascending, nulls first).
 
     ``row_number() == 1`` lets Spark insert a per-partition group limit before the shuffle, so
-    repeated exports of a key are pruned map-side. The frame may be pre-partitioned on a prefix of
-    ``keys``; the window then reuses that partitioning instead of shuffling again.
+    repeated exports of a key are pruned map-side and a hot key sends at most one row per map
+    task to its reducer.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return (
@@ -146,12 +146,33 @@ def clean_by_schema(df: DataFrame) -> tuple[str, DataFrame]:
     return "none", df
 
 
-def _reject_rows(table: str, key: Column, reason: Column, exported_at: str,
-                 df: DataFrame) -> DataFrame:
-    return df.select(
-        F.lit(table).alias("table_name"), key.alias("row_key"), reason.alias("reason"),
-        F.col(exported_at).alias("exported_at"),
-    ).where(F.col("reason").isNotNull())
+def rejected_copies(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                    reason: Column) -> DataFrame:
+    """Every row of ``df`` that a first-valid-row-per-key cleaning drops, with its reason.
+
+    ``reason`` names why a row is invalid (null when it is valid); a valid row that is not its
+    key's first is a 'duplicate'. Identical rows are first counted together (a map-side combined
+    aggregate), the first valid row of each key is chosen among the distinct rows, and each
+    distinct row is then repeated once per rejected copy. Neither a hot key nor a large group of
+    copies is ever ranked row by row in one task.
+    """
+    cols = df.columns
+    groups = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+              .withColumn("_reason", reason))
+    invalid = groups.where(F.col("_reason").isNotNull()).withColumn("_rejected", F.col("_copies"))
+    valid = groups.where(F.col("_reason").isNull())
+    winners = keep_first(valid, keys, order).select(*[F.col(c).alias(f"_w_{c}") for c in cols])
+    matched = valid.join(winners, [valid[k] == winners[f"_w_{k}"] for k in keys], "left")
+    same = F.lit(True)
+    for c in cols:
+        same = same & matched[c].eqNullSafe(matched[f"_w_{c}"])
+    duplicates = (matched.withColumn("_rejected",
+                                     F.col("_copies") - F.when(same, 1).otherwise(0))
+                  .withColumn("_reason", F.lit("duplicate")))
+    out = invalid.unionByName(duplicates.select(*invalid.columns))
+    return (out.where(F.col("_rejected") > 0)
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_rejected").cast("int"))))
+            .drop("_copy", "_copies", "_rejected"))
 
 
 def order_rejects(orders: DataFrame) -> DataFrame:
@@ -160,23 +181,18 @@ def order_rejects(orders: DataFrame) -> DataFrame:
         "_purchase": parse_local_time("order_purchase_timestamp"),
         "_delivered": parse_local_time("order_delivered_customer_date"),
     })
-    valid = (
-        F.col("order_id").isNotNull() & F.col("_purchase").isNotNull()
-        & F.col("_delivered").isNotNull() & (F.col("order_status") == F.lit("delivered"))
-    )
-    w = Window.partitionBy("order_id").orderBy(
-        F.when(valid, 0).otherwise(1),
-        *_asc("exported_at", "_delivered", "_purchase", "customer_id"))
-    ranked = parsed.withColumn("_rank", F.row_number().over(w))
     reason = (
         F.when(F.col("order_id").isNull(), "missing_id")
         .when(F.col("_purchase").isNull(), "bad_purchase_time")
         .when(F.col("_delivered").isNull(), "bad_delivery_time")
         .when(F.col("order_status") != F.lit("delivered"), "not_delivered")
-        .when(F.col("_rank") > 1, "duplicate")
     )
-    return _reject_rows("shop_orders", F.coalesce(F.col("order_id"), F.lit("")), reason,
-                        "exported_at", ranked)
+    rejected = rejected_copies(parsed, ["order_id"],
+                               _asc("exported_at", "_delivered", "_purchase", "customer_id"),
+                               reason)
+    return rejected.select(F.lit("shop_orders").alias("table_name"),
+                           F.coalesce(F.col("order_id"), F.lit("")).alias("row_key"),
+                           F.col("_reason").alias("reason"), "exported_at")
 
 
 def line_rejects(lines: DataFrame) -> DataFrame:
@@ -185,15 +201,15 @@ def line_rejects(lines: DataFrame) -> DataFrame:
     for c in ORDER_ITEM_REQUIRED:
         missing = missing | F.col(c).isNull()
     missing = missing | F.isnan("price")
-    w = Window.partitionBy("order_id", "order_item_id").orderBy(
-        F.when(missing, 1).otherwise(0),
-        *_asc("exported_at", "price", "freight_value", "product_id", "seller_id",
-              "shipping_limit_date"))
-    ranked = lines.withColumn("_rank", F.row_number().over(w))
-    reason = F.when(missing, "missing_required").when(F.col("_rank") > 1, "duplicate")
+    rejected = rejected_copies(
+        lines, ["order_id", "order_item_id"],
+        _asc("exported_at", "price", "freight_value", "product_id", "seller_id",
+             "shipping_limit_date"),
+        F.when(missing, "missing_required"))
     key = F.concat_ws("#", F.coalesce(F.col("order_id"), F.lit("")),
                       F.coalesce(F.col("order_item_id").cast("string"), F.lit("")))
-    return _reject_rows("order_lines", key, reason, "exported_at", ranked)
+    return rejected.select(F.lit("order_lines").alias("table_name"), key.alias("row_key"),
+                           F.col("_reason").alias("reason"), "exported_at")
 
 
 def unparsable_time_counts(orders: DataFrame) -> DataFrame:

@@ -18,8 +18,7 @@ def seller_delivery_promise(orders: DataFrame, items: DataFrame,
     Delivery time is measured between the UTC instants of purchase and delivery, so orders whose
     local times fall in a daylight-saving gap or overlap are left out. An order is late when its
     local delivery day is after the promised day; an order without a readable promise is never
-    late. The pairs of order and seller are taken from lines hash-partitioned by order, and the
-    per-seller aggregate combines map-side, so a hot seller adds no skew.
+    late. The per-seller aggregate combines map-side, so a hot seller adds no skew.
     """
     timed = orders.select(
         "order_id",

@@ -118,8 +118,8 @@ def located_totals(items: DataFrame, orders: DataFrame, customers: DataFrame,
                    centroids: DataFrame) -> DataFrame:
     """Located order-seller totals: seven non-null columns, times still local wall times.
 
-    Lines are hash-partitioned by order before deduplication so that the line window, the join to
-    orders and the order-seller aggregate all run on one partitioning of ``order_id``.
+    The order-seller aggregate groups by keys that start with ``order_id``, so it runs on the
+    partitioning of the line-to-order join without another shuffle.
     """
     totals = order_seller_totals(join_items_orders(items, orders))
     # Rows without a customer zip or a centroid are dropped at the end, so inner joins give the

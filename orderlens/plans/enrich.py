@@ -2,8 +2,8 @@
 
 The plan is one lazy DataFrame. Its shape, with the exchanges it needs:
 
-* lines and orders are cleaned on one hash partitioning of ``order_id``, joined and summed per
-  order and seller without another shuffle;
+* lines and orders are deduplicated (repeats cut map-side), joined on ``order_id`` and summed per
+  order and seller on the join's partitioning, without another shuffle;
 * the totals meet clean customers on ``customer_id`` (a shuffled join; both sides grow);
 * the zip dimension, the market calendar and the weather table are aggregates over bounded
   domains (zip prefixes, calendar days, grid cells times days) and are joined on their keys, where
@@ -59,11 +59,17 @@ class Dimensions:
 
 
 def clean_tables(raw: RawTables) -> CleanTables:
-    """Clean order tables. Lines are hash-partitioned by order so the line window, the join to
-    orders and the order-seller aggregate share one partitioning."""
+    """Clean order tables.
+
+    Each deduplication window keeps one row per key with ``row_number() == 1``, which lets Spark
+    cut repeated exports map-side before the shuffle, so a key or a group of copies holding a
+    large share of the rows never reaches one task whole. The join of lines to orders then
+    shuffles the deduplicated lines by order, where adaptive execution can still split a hot
+    order, and the order-seller aggregate reuses that partitioning.
+    """
     return CleanTables(
         orders=clean.clean_orders(raw.shop_orders),
-        items=clean.clean_order_items(raw.order_lines.repartition("order_id")),
+        items=clean.clean_order_items(raw.order_lines),
         customers=clean.clean_customers(raw.shop_customers),
         geolocations=clean.clean_geolocations(raw.zip_points),
     )
