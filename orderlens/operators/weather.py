@@ -35,7 +35,12 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 def unpack_responses(responses: DataFrame) -> DataFrame:
     """One row per day of each usable response, measures at the same array position."""
-    parsed = parse_responses(responses).where(F.col("usable"))
+    return unpack_parsed(parse_responses(responses))
+
+
+def unpack_parsed(parsed: DataFrame) -> DataFrame:
+    """``unpack_responses`` for responses already passed through ``parse_responses``."""
+    parsed = parsed.where(F.col("usable"))
     zipped = F.arrays_zip(
         F.col("daily.time").alias("day"),
         F.col("daily.temperature_2m_mean").alias("mean_temp"),
