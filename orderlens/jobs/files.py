@@ -14,7 +14,7 @@ from orderlens.jobs.enrichment import order_seller_geo
 from orderlens.plans.run import run_enrichment
 from orderlens.schemas import ENRICHED_COLUMNS, LOCATED_COLUMNS
 from orderlens.sources import csv_files
-from orderlens.sources.tables import RawTables, read_table
+from orderlens.sources.tables import RawTables, read_all, read_table
 from orderlens.storage import new_run_folder
 
 log = logging.getLogger(__name__)
@@ -53,21 +53,16 @@ def export_enriched_csv(result: DataFrame, path: str) -> DataFrame:
 def export_seller_order_context_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The enrichment job with its result also published as a headed CSV folder."""
     run_folder = new_run_folder(spark, "export_csv")
-    result = run_enrichment(spark, _raw(spark, folder), run_folder).result
+    result = run_enrichment(spark, read_all(spark, folder), run_folder).result
     return export_enriched_csv(result, f"{run_folder}/csv")
 
 
-def _raw(spark: SparkSession, folder: str) -> RawTables:
-    from orderlens.sources.tables import read_all
-    return read_all(spark, folder)
-
-
-def enrich_csv_exports(spark: SparkSession, exports: Mapping[str, str], reference_folder: str,
+def enrich_csv_exports(spark: SparkSession, exports: Mapping[str, str], lookup_folder: str,
                        output: str, multi_line: bool = False) -> DataFrame:
-    """The original job's shape: five CSV exports and the two reference tables in, one CSV out.
+    """The enrichment run on files: five CSV exports and the quote and weather tables in, one CSV out.
 
     ``exports`` maps each export table name to its CSV path; index quotes and cached weather are
-    read as parquet from ``reference_folder``. Row counts per table are logged by the run.
+    read as parquet from ``lookup_folder``. Row counts per table are logged by the run.
     """
     tables = {name: csv_files.read_export_csv(spark, exports[name], name, multi_line)
               for name in EXPORT_TABLES}
@@ -75,8 +70,8 @@ def enrich_csv_exports(spark: SparkSession, exports: Mapping[str, str], referenc
         shop_orders=tables["shop_orders"], order_lines=tables["order_lines"],
         shop_customers=tables["shop_customers"], shop_sellers=tables["shop_sellers"],
         zip_points=tables["zip_points"],
-        index_quotes=read_table(spark, reference_folder, "index_quotes"),
-        weather_responses=read_table(spark, reference_folder, "weather_responses"),
+        index_quotes=read_table(spark, lookup_folder, "index_quotes"),
+        weather_responses=read_table(spark, lookup_folder, "weather_responses"),
     )
     run = run_enrichment(spark, raw, output + "/tables")
     for row in run.row_audit.collect():

@@ -45,7 +45,7 @@ def market_asof_lookback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def market_forward_fill(spark: SparkSession, folder: str) -> DataFrame:
-    """Closes carried over purchase days in order of first appearance, as the original job did."""
+    """Closes carried over purchase days in order of first appearance (encounter order)."""
     dates = market.distinct_purchase_dates(utc_facts(spark, folder))
     quotes = market.ticker_quotes(read_table(spark, folder, "index_quotes"), MARKET_TICKER)
     return market.encounter_fill(dates, quotes)

@@ -98,7 +98,7 @@ def purchase_date_bounds(facts: DataFrame, date_col: str = "purchase_date") -> D
 
 def encounter_fill(first_seen: DataFrame, quotes: DataFrame,
                    date_col: str = "purchase_date") -> DataFrame:
-    """Forward fill in order of first appearance, as the original job did.
+    """Forward fill over days in order of first appearance (encounter order).
 
     ``first_seen`` has one row per day with the order id that first showed it. Walking days in that
     order, a day with a quote sets the carried value to its close (a null close sets null) and each

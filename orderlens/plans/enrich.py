@@ -30,7 +30,7 @@ class EnrichOptions:
     """Parameters of the enrichment.
 
     fill: 'asof' takes the last quote on or before the day within ``lookback_days``; 'encounter'
-        carries the last close over days in order of first appearance, as the original job did.
+        carries the last close over days in order of first appearance (the batch's encounter order).
     date_basis: 'utc' looks quotes and weather up by UTC calendar day, 'local' by the local day.
     """
 
