@@ -114,13 +114,15 @@ def _early_raw(spark: SparkSession, folder: str, cut: dt.datetime):
 def upsert_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Load an early cut of the enrichment, then upsert a full run by (order_id, seller_id)."""
     run_folder = new_run_folder(spark, "upsert_by_key")
-    target_path = f"{run_folder}/served"
+    target = loads.DayPartitionedTable(spark, f"{run_folder}/served")
     early = run_enrichment(spark, _early_raw(spark, folder, UPSERT_CUT), f"{run_folder}/early",
                            publish=False).result
-    early.write.mode("overwrite").parquet(target_path)
+    target.replace_partitions(loads.with_purchase_day(early))
     updates = run_enrichment(spark, read_all(spark, folder), f"{run_folder}/updates").result
-    return loads.publish_upsert(spark, target_path, updates, ["order_id", "seller_id"],
-                                f"{run_folder}/staging")
+    merged = loads.publish_upsert(spark, target.path, loads.with_purchase_day(updates),
+                                  ["order_id", "seller_id"], f"{run_folder}/staging",
+                                  partition_col=loads.PARTITION_COLUMN)
+    return merged.drop(loads.PARTITION_COLUMN)
 
 
 def retention_archive(spark: SparkSession, folder: str) -> DataFrame:
