@@ -39,6 +39,15 @@ def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+def _rows_seen(obs: Observation, df: DataFrame) -> int:
+    """Rows an observation saw while the result was written; when the optimizer pruned the
+    observed branch (an empty input makes the whole join empty), count the frame instead."""
+    try:
+        return obs.get["rows"]
+    except Exception:  # the observed node did not run, so there is no metric to read
+        return df.count()
+
+
 def _row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
     """Row counts of several frames in one job (one aggregate per frame, unioned)."""
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("name"), "rows")
@@ -105,10 +114,10 @@ def run_enrichment(spark: SparkSession, raw: RawTables, folder: str,
 
     counts = [
         ("shop_sellers", rows_in["shop_sellers"], rows_in["clean_sellers"]),
-        ("order_lines", rows_in["order_lines"], items_obs.get["rows"]),
-        ("shop_orders", rows_in["shop_orders"], orders_obs.get["rows"]),
-        ("zip_points", rows_in["zip_points"], geos_obs.get["rows"]),
-        ("shop_customers", rows_in["shop_customers"], customers_obs.get["rows"]),
+        ("order_lines", rows_in["order_lines"], _rows_seen(items_obs, items)),
+        ("shop_orders", rows_in["shop_orders"], _rows_seen(orders_obs, orders)),
+        ("zip_points", rows_in["zip_points"], _rows_seen(geos_obs, geos)),
+        ("shop_customers", rows_in["shop_customers"], _rows_seen(customers_obs, customers)),
     ]
     for name, n_in, n_out in counts:
         log.info("cleaned %s: %d rows in, %d rows out", name, n_in, n_out)

@@ -35,3 +35,20 @@ def test_rerun_gives_same_rows(spark):
     first = Counter(enrichment.seller_order_context(spark, folder).collect())
     second = Counter(enrichment.seller_order_context(spark, folder).collect())
     assert first == second
+
+
+def test_empty_inputs_give_empty_results_and_a_full_audit(spark):
+    from pyspark.sql import functions as F
+
+    from orderlens.plans.run import run_enrichment
+    from orderlens.storage import new_run_folder
+
+    raw = read_all(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    for name in ("shop_orders", "index_quotes"):
+        empty = raw.with_(**{name: getattr(raw, name).where(F.lit(False))})
+        run = run_enrichment(spark, empty, new_run_folder(spark, "test"))
+        assert run.result.count() == 0
+        audit = {r.table_name: r for r in run.row_audit.collect()}
+        assert set(audit) == {"shop_sellers", "order_lines", "shop_orders", "zip_points",
+                              "shop_customers"}
+        assert all(r.rows_in - r.rows_out == r.dropped for r in audit.values())
