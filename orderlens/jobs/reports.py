@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import clean, estimates
+from orderlens.operators import clean, delivery, estimates
 from orderlens.operators import orders as ops
 from orderlens.plans import enrich as plan
 from orderlens.sources.tables import read_all, read_table
@@ -106,8 +106,7 @@ def approx_top_sellers(spark: SparkSession, folder: str) -> DataFrame:
 
 def seller_delivery_promise(spark: SparkSession, folder: str) -> DataFrame:
     """Per seller and local purchase month: delivered orders, mean delivery days, late share."""
-    from orderlens.operators.delivery import seller_delivery_promise as promise
     orders = clean.clean_orders(read_table(spark, folder, "shop_orders"),
                                 extra=("order_estimated_delivery_date",))
     items = clean.clean_order_items(read_table(spark, folder, "order_lines"))
-    return promise(orders, items)
+    return delivery.seller_delivery_promise(orders, items)
