@@ -52,3 +52,13 @@ def test_empty_inputs_give_empty_results_and_a_full_audit(spark):
         assert set(audit) == {"shop_sellers", "order_lines", "shop_orders", "zip_points",
                               "shop_customers"}
         assert all(r.rows_in - r.rows_out == r.dropped for r in audit.values())
+
+
+def test_enrichment_plan_stays_on_the_jvm(spark):
+    """No Python evaluation node anywhere in the enrichment plan."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    result = plan.seller_order_context(read_all(spark, folder))
+    physical = result._jdf.queryExecution().executedPlan().toString()
+    for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
+                 "PythonUDF"):
+        assert node not in physical
