@@ -758,3 +758,29 @@ SELECT seller_id, CAST(date_trunc('month', pl) AS DATE) AS month, count(*) AS or
 FROM pairs JOIN t USING (order_id)
 WHERE pu IS NOT NULL AND du IS NOT NULL
 GROUP BY 1, 2"""
+
+WEATHER_GAP_REPORT = _with(*_FACTS, _NEEDS_CTE, WEATHER_CTE) + """,
+audit AS (
+  SELECT r.latitude, r.longitude, r.start_date, count(*) AS requests,
+         count(*) FILTER (WHERE r.http_status <> 200) AS failed, count(u.request_id) AS usable
+  FROM weather_responses r LEFT JOIN usable u ON u.request_id = r.request_id
+  GROUP BY 1, 2, 3),
+per_day AS (
+  SELECT n.cell_latitude AS latitude, n.cell_longitude AS longitude, n.delivery_date AS obs_date,
+         count(*) AS n,
+         bool_or(w.mean_temp IS NOT NULL AND w.precipitation IS NOT NULL) AS covered
+  FROM needs n LEFT JOIN weather_daily w ON w.latitude = n.cell_latitude
+    AND w.longitude = n.cell_longitude AND w.obs_date = n.delivery_date
+  GROUP BY 1, 2, 3),
+gaps AS (
+  SELECT latitude, longitude, CAST(date_trunc('quarter', obs_date) AS DATE) AS quarter_start,
+         count(*) AS needed_days, count(*) FILTER (WHERE covered) AS covered_days,
+         SUM(n) AS rows, coalesce(SUM(n) FILTER (WHERE NOT covered), 0) AS rows_without_weather
+  FROM per_day GROUP BY 1, 2, 3)
+SELECT g.latitude, g.longitude, g.quarter_start, g.needed_days, g.covered_days,
+       g.needed_days - g.covered_days AS missing_days, CAST(g.rows AS BIGINT) AS rows,
+       CAST(g.rows_without_weather AS BIGINT) AS rows_without_weather,
+       coalesce(a.requests, 0) AS requests, coalesce(a.failed, 0) AS failed_requests,
+       coalesce(a.usable, 0) AS usable_responses
+FROM gaps g LEFT JOIN audit a ON a.latitude = g.latitude AND a.longitude = g.longitude
+  AND a.start_date = g.quarter_start"""

@@ -148,3 +148,42 @@ def missing_cell_days(needed: DataFrame, held: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list("obs_date")).alias("days"),
         )
     )
+
+
+def coverage_gaps(needs: DataFrame, table: DataFrame, audit: DataFrame,
+                  day_col: str = "delivery_date") -> DataFrame:
+    """Per needed cell and calendar quarter: how much of the needed weather is missing, and what
+    the cache's requests for that quarter did.
+
+    ``needs`` has one row per fact (cell_latitude, cell_longitude, day); ``table`` is the cell-day
+    weather table; ``audit`` is ``response_audit`` of the cached responses. A needed day is covered
+    when the table has both measures for it. Needs are first reduced to cell-days (a map-side
+    combined aggregate), so a hot cell adds no skew.
+    """
+    per_day = needs.groupBy(F.col("cell_latitude").alias("latitude"),
+                            F.col("cell_longitude").alias("longitude"),
+                            F.col(day_col).alias("obs_date")).agg(F.count(F.lit(1)).alias("_n"))
+    have = table.where(F.col("mean_temp").isNotNull() & F.col("precipitation").isNotNull()) \
+        .select("latitude", "longitude", "obs_date", F.lit(True).alias("_covered"))
+    days = per_day.join(have, ["latitude", "longitude", "obs_date"], "left") \
+        .withColumn("_covered", F.coalesce(F.col("_covered"), F.lit(False)))
+    gaps = (
+        days.groupBy("latitude", "longitude",
+                     F.trunc("obs_date", "quarter").alias("quarter_start"))
+        .agg(
+            F.count(F.lit(1)).alias("needed_days"),
+            F.count_if(F.col("_covered")).alias("covered_days"),
+            F.sum("_n").alias("rows"),
+            F.sum(F.when(~F.col("_covered"), F.col("_n")).otherwise(0)).alias("rows_without_weather"),
+        )
+        .withColumn("missing_days", F.col("needed_days") - F.col("covered_days"))
+    )
+    requests = audit.select("latitude", "longitude", F.col("start_date").alias("quarter_start"),
+                            "requests", "failed", "usable")
+    return gaps.join(requests, ["latitude", "longitude", "quarter_start"], "left").select(
+        "latitude", "longitude", "quarter_start", "needed_days", "covered_days", "missing_days",
+        "rows", "rows_without_weather",
+        F.coalesce("requests", F.lit(0)).alias("requests"),
+        F.coalesce("failed", F.lit(0)).alias("failed_requests"),
+        F.coalesce("usable", F.lit(0)).alias("usable_responses"),
+    )
