@@ -34,8 +34,21 @@ def unparsable_time(col: Column | str) -> Column:
     return c.isNotNull() & parse_local_time(c).isNull()
 
 
-def _shift_days(ts: Column, days: int) -> Column:
-    return F.timestamp_add("DAY", F.lit(days), ts)
+_DAY_MICROS = 86_400_000_000
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def wall_micros(col: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less wall time (no zone involved)."""
+    return F.timestamp_diff("MICROSECOND", _epoch(), _col(col))
+
+
+def wall_time(micros: Column) -> Column:
+    """The zone-less wall time ``micros`` microseconds after 1970-01-01 00:00."""
+    return F.timestamp_add("MICROSECOND", micros, _epoch())
 
 
 def local_to_utc(col: Column | str, tz: str = LOCAL_TIMEZONE) -> Column:
@@ -45,18 +58,29 @@ def local_to_utc(col: Column | str, tz: str = LOCAL_TIMEZONE) -> Column:
     A candidate is real when it converts back to t. No real candidate means t was skipped by a
     daylight-saving jump (a gap); two different real candidates mean t happened twice (an overlap).
     Transitions are far more than a day apart, so the two neighbours see both sides of any jump.
+
+    Wall times are handled as microsecond counts, and the zone conversions are
+    ``to_utc_timestamp``/``from_utc_timestamp`` with a literal zone, which generated code resolves
+    once per task rather than once per row. No step reads the session time zone.
     """
-    t = _col(col)
-    utc, zone = F.lit("UTC"), F.lit(tz)
-    before = _shift_days(F.convert_timezone(zone, utc, _shift_days(t, -1)), 1)
-    after = _shift_days(F.convert_timezone(zone, utc, _shift_days(t, 1)), -1)
-    before_ok = F.convert_timezone(utc, zone, before) == t
-    after_ok = F.convert_timezone(utc, zone, after) == t
-    return (
-        F.when(before_ok & after_ok & (before != after), F.lit(None).cast("timestamp_ntz"))
+    m = wall_micros(col)
+
+    def to_utc(micros: Column) -> Column:
+        return F.unix_micros(F.to_utc_timestamp(F.timestamp_micros(micros), tz))
+
+    def from_utc(micros: Column) -> Column:
+        return F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(micros), tz))
+
+    before = to_utc(m - _DAY_MICROS) + _DAY_MICROS
+    after = to_utc(m + _DAY_MICROS) - _DAY_MICROS
+    before_ok = from_utc(before) == m
+    after_ok = from_utc(after) == m
+    chosen = (
+        F.when(before_ok & after_ok & (before != after), F.lit(None).cast("bigint"))
         .when(before_ok, before)
         .when(after_ok, after)
     )
+    return wall_time(chosen)
 
 
 def calendar_date(col: Column | str) -> Column:
