@@ -18,10 +18,23 @@ DAILY_BODY = ("struct<daily: struct<time: array<string>, temperature_2m_mean: ar
               "precipitation_sum: array<double>>>")
 
 
+def spread(responses: DataFrame) -> DataFrame:
+    """Spread responses over all cores before parsing when the scan yields fewer partitions.
+
+    Parsing a body costs far more than moving it, and a small cache is often a single file (one
+    scan task); a round-robin repartition lets every core parse. Larger caches already arrive in
+    many splits and are left alone.
+    """
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() < cores:
+        return responses.repartition(cores)
+    return responses
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``daily`` (parsed arrays or null) and ``usable`` (status 200 with equal-length arrays)."""
     daily = F.from_json(F.col("body"), DAILY_BODY)["daily"]
-    parsed = responses.withColumn("daily", daily)
+    parsed = spread(responses).withColumn("daily", daily)
     t = F.col("daily.time")
     m = F.col("daily.temperature_2m_mean")
     p = F.col("daily.precipitation_sum")
