@@ -23,8 +23,10 @@ def spread(responses: DataFrame) -> DataFrame:
 
     Parsing a body costs far more than moving it, and a small cache is often a single file (one
     scan task); a round-robin repartition lets every core parse. Larger caches already arrive in
-    many splits and are left alone.
+    many splits and are left alone, as are streams.
     """
+    if responses.isStreaming:
+        return responses
     cores = responses.sparkSession.sparkContext.defaultParallelism
     if responses.rdd.getNumPartitions() < cores:
         return responses.repartition(cores)
