@@ -4,7 +4,7 @@ Each constant is a complete query over the raw tables registered as views under
 The tests run them next to the Spark jobs and compare the rows. They state results, not plans:
 they are written for clarity over a single machine's worth of data.
 
-Exactness conventions shared with the Spark jobs: money is summed as DECIMAL(14,2) and turned into
+Exactness conventions shared with the Spark jobs: money is summed as DECIMAL(20,2) and turned into
 DOUBLE; coordinates are averaged as the DOUBLE of an exact DECIMAL(38,20) sum divided by the count.
 Doubles enter decimals through their shortest text form, as Spark's cast does.
 """
@@ -31,7 +31,7 @@ def _to_utc(c: str) -> str:
 
 
 def _money(c: str) -> str:
-    return f"CAST(CAST({c} AS VARCHAR) AS DECIMAL(14,2))"
+    return f"CAST(CAST(CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS VARCHAR) AS DECIMAL(20,2))"
 
 
 def _degrees_mean(c: str) -> str:

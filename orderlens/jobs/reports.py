@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import clean, delivery, estimates
 from orderlens.operators import orders as ops
+from orderlens.operators.orders import MONEY
 from orderlens.plans import enrich as plan
 from orderlens.sources.tables import read_all, read_table
 
-MONEY = "decimal(14,2)"
 # Scale wide enough for quotes (4 decimals) and weather measures (1 decimal) to sum exactly.
 MEASURE = "decimal(38,10)"
 

@@ -15,11 +15,13 @@ from orderlens.settings import MARKET_LOOKBACK_DAYS, MARKET_TICKER
 
 
 def ticker_quotes(quotes: DataFrame, ticker: str = MARKET_TICKER) -> DataFrame:
-    """One row per quote day of ``ticker``: (quote_date, close). Repeated quote rows are copies."""
+    """One row per quote day of ``ticker``: (quote_date, close). Repeated quote rows are copies;
+    a NaN close counts as missing."""
+    close = F.nanvl(F.col("close"), F.lit(None).cast("double"))
     return (
         quotes.where(F.col("ticker") == F.lit(ticker))
         .groupBy("quote_date")
-        .agg(F.max("close").alias("close"))
+        .agg(F.max(close).alias("close"))
     )
 
 

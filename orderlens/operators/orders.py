@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from orderlens.functions.geo import valid_coordinates
 from orderlens.schemas import LOCATED_COLUMNS
 
-MONEY = "decimal(14,2)"
+# Money: two decimals, wide enough that no price or freight a double can hold in practice
+# overflows under ANSI casts.
+MONEY = "decimal(20,2)"
 # Wide enough for any degree value written with up to 20 decimals.
 DEGREES = "decimal(38,20)"
 
@@ -21,9 +23,14 @@ ORDER_SELLER_KEYS = ("order_id", "seller_id", "customer_id", "order_purchase_tim
                      "order_delivered_customer_date")
 
 
+def money(col: str) -> Column:
+    """A money column as an exact two-decimal number; NaN counts as missing."""
+    return F.nanvl(F.col(col), F.lit(None).cast("double")).cast(MONEY)
+
+
 def item_total_exact(price: str = "price", freight: str = "freight_value") -> Column:
-    """price + freight as an exact decimal; null when either is null."""
-    return F.col(price).cast(MONEY) + F.col(freight).cast(MONEY)
+    """price + freight as an exact decimal; null when either is null (or NaN)."""
+    return money(price) + money(freight)
 
 
 def item_totals(items: DataFrame) -> DataFrame:

@@ -53,6 +53,11 @@ def unpack_responses(responses: DataFrame) -> DataFrame:
     return unpack_parsed(parse_responses(responses))
 
 
+def _number(c: Column) -> Column:
+    """A measure with NaN (which the JSON reader accepts) turned into null."""
+    return F.nanvl(c, F.lit(None).cast("double"))
+
+
 def unpack_parsed(parsed: DataFrame) -> DataFrame:
     """``unpack_responses`` for responses already passed through ``parse_responses``."""
     parsed = parsed.where(F.col("usable"))
@@ -66,8 +71,8 @@ def unpack_parsed(parsed: DataFrame) -> DataFrame:
                       F.explode(zipped).alias("_d"))
         .select("request_id", "latitude", "longitude", "fetched_at",
                 F.col("_d.day").try_cast("date").alias("obs_date"),
-                F.col("_d.mean_temp").alias("mean_temp"),
-                F.col("_d.precipitation").alias("precipitation"))
+                _number(F.col("_d.mean_temp")).alias("mean_temp"),
+                _number(F.col("_d.precipitation")).alias("precipitation"))
     )
 
 

@@ -108,3 +108,11 @@ def test_zip_prefix_text_survives(spark):
     assert clean.clean_customers(customers).first().customer_zip_code_prefix == "01001"
     assert clean.clean_customers(customers.withColumn(
         "customer_zip_code_prefix", F.lit(None).cast("string"))).count() == 0
+
+
+def test_nan_freight_counts_as_missing(spark):
+    items = clean.clean_order_items(_lines(spark, [_line("o1", 1, "s1", 5.0, float("nan")),
+                                                   _line("o1", 2, "s1", 2.0, 1.0)]))
+    ords = clean.clean_orders(_orders(spark, [_order("o1")]))
+    totals = orders.order_seller_totals(orders.join_items_orders(items, ords)).collect()
+    assert [(r.order_id, r.total_order_value) for r in totals] == [("o1", 3.0)]

@@ -50,3 +50,11 @@ def test_empty_quotes_give_no_closes(spark):
     days = spark.createDataFrame([(MON,)], "purchase_date date")
     assert [r.close for r in market.asof_close(days, quotes).collect()] == [None]
     assert market.daily_calendar(quotes).count() == 0
+
+
+def test_nan_close_counts_as_missing(spark):
+    quotes = spark.createDataFrame(
+        [("^GSPC", FRI, float("nan")), ("^GSPC", FRI, float("nan")), ("^GSPC", MON, 7.0)],
+        "ticker string, quote_date date, close double")
+    got = {r.quote_date: r.close for r in market.ticker_quotes(quotes).collect()}
+    assert got == {FRI: None, MON: 7.0}
