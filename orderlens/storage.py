@@ -9,6 +9,8 @@ sizes, so a small dimension read back from it can be broadcast on Spark's own si
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +33,49 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/orderlens/{job}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scoped_conf(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the duration of a block, then restore the session's own."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+# Let adaptive execution keep small partitions when a partitioned write is rebalanced: each task
+# then writes its own share of the partition folders instead of one task writing them all. Large
+# writes are unaffected, since their partitions are far above this size.
+PARTITIONED_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB"}
+
+
+def write_partitioned(df: DataFrame, path: str, columns: tuple[str, ...], *,
+                      dynamic: bool = False) -> None:
+    """Write ``df`` as parquet partitioned by ``columns``, rebalanced on them first.
+
+    Rebalancing lets adaptive execution split a heavy partition value over several tasks and pack
+    light ones together, so neither a hot day nor a scatter of tiny files results. With
+    ``dynamic`` only the partition values present in ``df`` are replaced.
+    """
+    writer = df.hint("rebalance", *columns).write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    with scoped_conf(df.sparkSession, PARTITIONED_WRITE_SETTINGS):
+        writer.partitionBy(*columns).parquet(path)
+
+
 def write_and_read(df: DataFrame, path: str, *, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as parquet at ``path`` (replacing it) and return the table read back."""
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        write_partitioned(df, path, partition_by)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
