@@ -44,11 +44,19 @@ def partition_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def _staged_days(spark: SparkSession, folder: str, run_folder: str, start: dt.date,
+                 end: dt.date) -> DataFrame:
+    """Enriched rows of days ``start..end``, computed once and staged partitioned by day, so that
+    finding the days that get rows and publishing them read the stage, not the whole plan."""
+    return write_and_read(enriched_days(spark, folder, run_folder, start, end),
+                          f"{run_folder}/staged", partition_by=(loads.PARTITION_COLUMN,))
+
+
 def run_day(spark: SparkSession, folder: str, table_path: str, day: dt.date,
             run_folder: str) -> DataFrame:
     """One daily run: enrich ``day`` from whole inputs and replace exactly that partition."""
     table = loads.DayPartitionedTable(spark, table_path)
-    table.replace_range(enriched_days(spark, folder, run_folder, day, day), day, day)
+    table.replace_range(_staged_days(spark, folder, run_folder, day, day), day, day)
     return table.read().where(F.col(loads.PARTITION_COLUMN) == F.lit(day))
 
 
@@ -63,7 +71,7 @@ def backfill(spark: SparkSession, folder: str, table_path: str, start: dt.date,
     """Rerun the enrichment for days ``start..end`` and make the table hold exactly those rows
     for that range; return the range read back."""
     table = loads.DayPartitionedTable(spark, table_path)
-    table.replace_range(enriched_days(spark, folder, run_folder, start, end), start, end)
+    table.replace_range(_staged_days(spark, folder, run_folder, start, end), start, end)
     return table.read().where(F.col(loads.PARTITION_COLUMN).between(F.lit(start), F.lit(end)))
 
 
@@ -85,8 +93,7 @@ def replay_daily_runs(spark: SparkSession, folder: str, table_path: str, start:
     from the staged day. Every step is an idempotent partition replacement, so repeating a day or
     restarting from ``resume_from`` leaves the same table.
     """
-    staged = write_and_read(enriched_days(spark, folder, run_folder, start, end),
-                            f"{run_folder}/staged", partition_by=(loads.PARTITION_COLUMN,))
+    staged = _staged_days(spark, folder, run_folder, start, end)
     table = loads.DayPartitionedTable(spark, table_path)
     day = resume_from or start
     while day <= end:
