@@ -784,3 +784,16 @@ SELECT g.latitude, g.longitude, g.quarter_start, g.needed_days, g.covered_days,
        coalesce(a.usable, 0) AS usable_responses
 FROM gaps g LEFT JOIN audit a ON a.latitude = g.latitude AND a.longitude = g.longitude
   AND a.start_date = g.quarter_start"""
+
+CUSTOMER_REPEAT_BUYERS = _with(CLEAN_ORDERS_CTE, CLEAN_ITEMS_CTE, CLEAN_CUSTOMERS_CTE,
+                               TOTALS_CTE) + f"""
+SELECT p.customer_unique_id, count(DISTINCT t.order_id) AS orders,
+       count(DISTINCT t.seller_id) AS sellers,
+       CAST(SUM({_money('t.total_order_value')}) AS DOUBLE) AS total_value,
+       min(t.order_purchase_timestamp) AS first_purchase,
+       max(t.order_purchase_timestamp) AS last_purchase,
+       count(DISTINCT t.order_id) > 1 AS repeat_buyer
+FROM totals t
+JOIN (SELECT DISTINCT customer_id, customer_unique_id FROM clean_customers) p
+  ON p.customer_id = t.customer_id
+GROUP BY 1"""

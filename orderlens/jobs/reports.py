@@ -110,3 +110,10 @@ def seller_delivery_promise(spark: SparkSession, folder: str) -> DataFrame:
                                 extra=("order_estimated_delivery_date",))
     items = clean.clean_order_items(read_table(spark, folder, "order_lines"))
     return delivery.seller_delivery_promise(orders, items)
+
+
+def customer_repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per person behind the per-order customer ids: orders, sellers, value, first and last
+    purchase, and whether they bought more than once."""
+    tables, totals = _order_seller_totals(spark, folder)
+    return delivery.repeat_buyers(totals, tables.customers)

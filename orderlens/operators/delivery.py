@@ -1,4 +1,4 @@
-"""Delivery promise keeping: how long sellers' orders take and how often they arrive late."""
+"""Order-level reports: how well sellers keep delivery promises, and how often people buy again."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.time import calendar_date, local_to_utc, parse_local_time
+from orderlens.operators.orders import MONEY
 from orderlens.settings import LOCAL_TIMEZONE
 
 
@@ -41,3 +42,28 @@ def seller_delivery_promise(orders: DataFrame, items: DataFrame,
         )
         .withColumn("late_share", F.col("late_orders") / F.col("orders"))
     )
+
+
+def repeat_buyers(totals: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per person (``customer_unique_id``): delivered orders, sellers bought from, exact value
+    spent, first and last purchase (local times), and whether they bought more than once.
+
+    ``totals`` are order-seller totals; ``customers`` are clean customer rows, each per-order
+    customer id mapped to its person once however often it was exported. Distinct counts are
+    computed by Spark's expansion into (person, order) and (person, seller) groups, which combine
+    map-side, so a person with very many orders adds no skew.
+    """
+    people = customers.select("customer_id", "customer_unique_id").distinct()
+    bought = totals.join(people, "customer_id", "inner")
+    return (
+        bought.groupBy("customer_unique_id")
+        .agg(
+            F.count_distinct("order_id").alias("orders"),
+            F.count_distinct("seller_id").alias("sellers"),
+            F.sum(F.col("total_order_value").cast(MONEY)).cast("double")
+            .alias("total_value"),
+            F.min("order_purchase_timestamp").alias("first_purchase"),
+            F.max("order_purchase_timestamp").alias("last_purchase"),
+        )
+        .withColumn("repeat_buyer", F.col("orders") > 1)
+    )
