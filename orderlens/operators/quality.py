@@ -92,6 +92,7 @@ def unique_key(df: DataFrame, keys: Sequence[str], subject: str) -> DataFrame:
 
 
 def union_checks(*parts: DataFrame) -> DataFrame:
+    """Stack check results into one (check, subject, violations, passed) table."""
     cols = ["check", "subject", "violations", "passed"]
     out = parts[0].select(*cols)
     for p in parts[1:]:

@@ -43,6 +43,8 @@ class EnrichOptions:
 
 @dataclass(frozen=True)
 class CleanTables:
+    """The cleaned order tables the enrichment starts from."""
+
     orders: DataFrame
     items: DataFrame
     customers: DataFrame
@@ -89,6 +91,7 @@ def market_calendar(raw: RawTables, options: EnrichOptions = EnrichOptions()) ->
 
 def dimensions(raw: RawTables, tables: CleanTables,
                options: EnrichOptions = EnrichOptions()) -> Dimensions:
+    """The three lookup dimensions as lazy plans."""
     return Dimensions(
         zip_dimension=zip_dimension(tables.geolocations),
         market_calendar=market_calendar(raw, options),

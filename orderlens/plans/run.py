@@ -29,6 +29,8 @@ MAX_BROADCAST_ROWS = 500_000
 
 @dataclass(frozen=True)
 class EnrichmentRun:
+    """What a run published: the result, the cleaning row audit and the dimensions."""
+
     result: DataFrame
     row_audit: DataFrame | None
     dimensions: plan.Dimensions

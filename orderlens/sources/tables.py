@@ -29,6 +29,7 @@ class RawTables:
     weather_responses: DataFrame
 
     def with_(self, **changes) -> "RawTables":
+        """A copy with some tables replaced (for example by filtered versions)."""
         values = {name: getattr(self, name) for name in self.__dataclass_fields__}
         values.update(changes)
         return RawTables(**values)
