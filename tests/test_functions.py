@@ -95,3 +95,33 @@ def test_coordinates_and_cells(spark):
                     grid_cell_centre("lat").alias("c")).collect()
     assert [r.ok for r in got] == [True, False, False, False, True]
     assert got[4].c == -23.625
+
+
+def _python_normalize(text: str) -> str:
+    """Brute-force counterpart for Latin text: decompose, drop marks, map the acute sign and the
+    no-break space, lower-case, strip outer white space."""
+    decomposed = unicodedata.normalize("NFD", text.replace("´", "'").replace("\xa0", " "))
+    base = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+    return base.lower().strip(" \t\n\r\x0b\x0c")
+
+
+def test_normalize_text_matches_brute_force_on_generated_names(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("aeiouAEIOUçÇãõâêôáéíóúàÁÉÍÓÚÃÕÂÊÔ´ -'\t") + ["\xa0"])
+    samples = []
+
+    @settings(max_examples=300, database=None)
+    @given(st.text(alphabet=alphabet, max_size=12),
+           st.sampled_from(["NFC", "NFD"]))
+    def collect(text, form):
+        samples.append(unicodedata.normalize(form, text))
+
+    collect()
+    df = spark.createDataFrame([(s,) for s in samples], "raw string")
+    got = df.select("raw", normalize_text("raw").alias("n"),
+                    normalize_text(normalize_text("raw")).alias("nn")).collect()
+    for row in got:
+        assert row.n == _python_normalize(row.raw), repr(row.raw)
+        assert row.nn == row.n
