@@ -116,3 +116,18 @@ def test_nan_freight_counts_as_missing(spark):
     ords = clean.clean_orders(_orders(spark, [_order("o1")]))
     totals = orders.order_seller_totals(orders.join_items_orders(items, ords)).collect()
     assert [(r.order_id, r.total_order_value) for r in totals] == [("o1", 3.0)]
+
+
+def test_rejects_count_copies_and_reasons(spark):
+    later = T0 + dt.timedelta(days=1)
+    rows = ([_order("o1")] * 5 + [_order("o1", exported=later)]
+            + [_order("o2", "canceled"), _order("o2", purchase="bad"), _order(None)]
+            + [_order("o3", delivered="2017-02-30 10:00:00")])
+    raw = _orders(spark, rows)
+    rejects = clean.order_rejects(raw).collect()
+    got = sorted((r.row_key, r.reason) for r in rejects)
+    assert got == [("", "missing_id"), ("o1", "duplicate"), ("o1", "duplicate"),
+                   ("o1", "duplicate"), ("o1", "duplicate"), ("o1", "duplicate"),
+                   ("o2", "bad_purchase_time"), ("o2", "not_delivered"),
+                   ("o3", "bad_delivery_time")]
+    assert clean.clean_orders(raw).count() + len(rejects) == raw.count()
