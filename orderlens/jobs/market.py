@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +25,18 @@ def purchase_date_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def market_quote_source(spark: SparkSession, folder: str) -> DataFrame:
     """Quotes of the index that the batch needs: from the first purchase day minus the lookback
-    to the last purchase day, with a close; bounds come from scalar subqueries on the facts."""
-    facts = utc_facts(spark, folder)
-    lo = facts.select(F.min("purchase_date")).scalar()
-    hi = facts.select(F.max("purchase_date")).scalar()
-    return market.quote_source(read_table(spark, folder, "index_quotes"), lo, hi,
-                               MARKET_TICKER, MARKET_LOOKBACK_DAYS)
+    to the last purchase day, with a close.
+
+    The two bounds come from one aggregate over the facts (a single row), and enter the quote
+    filter as literals, so the date range reaches the parquet scan of the quotes.
+    """
+    bounds = market.purchase_date_bounds(utc_facts(spark, folder)).first()
+    quotes = read_table(spark, folder, "index_quotes")
+    if bounds["start_date"] is None:
+        return market.ticker_quotes(quotes.where(F.lit(False)))
+    last = bounds["end_exclusive"] - dt.timedelta(days=1)
+    return market.quote_source(quotes, bounds["start_date"], last, MARKET_TICKER,
+                               MARKET_LOOKBACK_DAYS)
 
 
 def market_daily_calendar(spark: SparkSession, folder: str) -> DataFrame:
