@@ -62,3 +62,15 @@ def test_enrichment_plan_stays_on_the_jvm(spark):
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                  "PythonUDF"):
         assert node not in physical
+
+
+def test_rerun_into_the_same_folder_replaces_the_result(spark):
+    from orderlens.plans.run import run_enrichment
+    from orderlens.storage import new_run_folder
+
+    raw = read_all(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    folder = new_run_folder(spark, "test")
+    first = Counter(run_enrichment(spark, raw, folder).result.collect())
+    second = Counter(run_enrichment(spark, raw, folder).result.collect())
+    assert first == second and sum(first.values()) > 0
+    assert Counter(spark.read.parquet(f"{folder}/result").collect()) == first
