@@ -137,3 +137,16 @@ def test_cache_refresh_fetches_only_missing_keys_and_appends(spark):
     table = weather.weather_daily_table(responses.unionByName(cache))
     keys = {(r.latitude, r.longitude, r.obs_date) for r in table.collect()}
     assert {(r.latitude, r.longitude, r.obs_date) for r in needed.collect()} <= keys
+
+
+def test_weather_fetch_job_replays_recorded_attempts(spark):
+    import os
+
+    from orderlens.jobs import weather as weather_jobs
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows = weather_jobs.weather_fetch(spark, folder).collect()
+    assert rows and all(1 <= r.attempts <= 3 for r in rows)
+    assert all((r.http_status == 200) == (r.error is None) for r in rows)
+    plan = weather_jobs.quarter_requests(weather_jobs._needs(spark, folder)).count()
+    assert len(rows) == plan
