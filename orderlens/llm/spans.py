@@ -22,7 +22,9 @@ RUN_ROWS = 1 << (63 - SET_BITS)
 
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
-LINE_FEED = np.arange(256) == 0x0A
+
+# ASCII bytes that are neither letters nor digits: words cut there carry no punctuation.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -120,23 +122,24 @@ class Spans:
         return mix((sums[self.ends] - sums[self.starts]) * down[self.starts])
 
 
-def _spans(run: Run, starts: np.ndarray, ends: np.ndarray) -> Spans:
+def spans_at(run: Run, starts: np.ndarray, ends: np.ndarray) -> Spans:
+    """Spans from sorted byte bounds that lie within the rows of ``run``."""
     firsts = np.searchsorted(starts, run.bounds, side="left")
     firsts[-1] = len(starts)
     return Spans(run, starts, ends, np.repeat(np.arange(run.rows), np.diff(firsts)), firsts)
 
 
-def words(run: Run) -> Spans:
-    """The words of each row: longest pieces without ASCII white space."""
+def words(run: Run, between: np.ndarray = WHITE_SPACE) -> Spans:
+    """The words of each row: longest pieces without a byte of the table ``between``."""
     inside = np.zeros(len(run.data) + 2, dtype=bool)
-    np.logical_not(WHITE_SPACE[run.data], out=inside[1:-1])
+    np.logical_not(between[run.data], out=inside[1:-1])
     change = inside[1:] != inside[:-1]
     begins, stops = change & inside[1:], change & inside[:-1]
     cuts = run.bounds[1:-1]
     cuts = cuts[inside[cuts] & inside[cuts + 1]]  # two rows' words that touch
     begins[cuts] = True
     stops[cuts] = True
-    return _spans(run, np.flatnonzero(begins), np.flatnonzero(stops))
+    return spans_at(run, np.flatnonzero(begins), np.flatnonzero(stops))
 
 
 def lines(run: Run) -> Spans:
