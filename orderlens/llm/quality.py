@@ -101,6 +101,15 @@ def run_statistics(run: spans.Run) -> tuple[dict[str, np.ndarray], np.ndarray]:
     return counts, features
 
 
+def _verdicts(counts: dict[str, np.ndarray], features: np.ndarray,
+              trees: boosted_trees.Trees) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whether the fixed rules fail, the trees' log-odds, and whether the document is kept."""
+    failed = ((counts["n_words"] < LEAST_WORDS)
+              | (100 * counts["n_repeat_words"] > MOST_REPEATED_PERCENT * counts["n_words"]))
+    odds = trees.log_odds(features)
+    return failed, odds, ~failed & (odds >= 0)
+
+
 def train(documents: DataFrame, labels: DataFrame, *,
           most_documents: int = TRAINING_DOCUMENTS) -> boosted_trees.Trees:
     """Fit trees to the ``quality`` labels (0 or 1) of at most ``most_documents`` documents.
@@ -149,15 +158,25 @@ def assess(documents: DataFrame, trees: boosted_trees.Trees) -> DataFrame:
         for batch in batches:
             for run in spans.runs(batch["text"]):
                 counts, features = run_statistics(run)
-                failed = ((counts["n_words"] < LEAST_WORDS)
-                          | (100 * counts["n_repeat_words"] > MOST_REPEATED_PERCENT * counts["n_words"]))
-                odds = trees.log_odds(features)
+                failed, odds, kept = _verdicts(counts, features, trees)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(run.first, run.rows),
                      *(pa.array(counts[name].astype(np.int64)) for name in COUNTS),
-                     pa.array(failed), pa.array(1 / (1 + np.exp(-odds))), pa.array(~failed & (odds >= 0))],
+                     pa.array(failed), pa.array(1 / (1 + np.exp(-odds))), pa.array(kept)],
                     names=["doc_id", *COUNTS, "base_failed", "score", "kept"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         measure, ", ".join(["doc_id long", *(f"{name} long" for name in COUNTS),
                             "base_failed boolean", "score double", "kept boolean"]))
+
+
+def keep_good(documents: DataFrame, trees: boosted_trees.Trees) -> DataFrame:
+    """The documents that ``assess`` keeps, with all their columns; nothing is shuffled."""
+    text = documents.columns.index("text")
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [_verdicts(*run_statistics(run), trees)[2] for run in spans.runs(batch.column(text))]
+            yield batch.filter(pa.array(np.concatenate(kept))) if kept else batch
+
+    return documents.mapInArrow(choose, documents.schema)
