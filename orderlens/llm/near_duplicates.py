@@ -30,8 +30,8 @@ BANDS = 32
 BAND_REGISTERS = 4
 
 # What one task holds of a group of candidates: shingles and documents per chunk.
-CHUNK_SHINGLES = 1_000_000
-CHUNK_DOCUMENTS = 4_000
+CHUNK_SHINGLES = 250_000
+CHUNK_DOCUMENTS = 1_000
 
 # Pairs whose estimated similarity lies this far below the threshold are not confirmed on their
 # sets; with 128 registers the estimate's standard deviation is below 0.05.
