@@ -187,20 +187,28 @@ def _cut_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "other", "x", "y", "low", "region"])
 
 
+def _covered(passages: list[tuple], start: int, end: int) -> bool:
+    return any(first <= start and end <= first + words for _, first, words, *_ in passages)
+
+
 def _aligner(least_words: int, least_equal: float) -> Callable:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, found = batch["doc_id"].to_pylist(), batch["chains"].to_pylist()
             for row, hashes in _texts_by_row(batch):
                 own = (hashes >> np.uint64(32)).astype(np.uint32)
-                out = []
-                for chain in found[row]:
+                out: list[tuple] = []
+                for chain in sorted(found[row], key=lambda c: (c["x"][0] - c["x"][-1], c["other"], c["x"])):
                     x, y = np.array(chain["x"]), np.array(chain["y"]) - chain["low"]
                     low = max(int(x[0]) - MARGIN, 0)
+                    if _covered(out, low, min(int(x[-1]) + SEED_WORDS + MARGIN, len(own))):
+                        continue
                     start, end, other, other_end, equal = align(
                         own[low:x[-1] + SEED_WORDS + MARGIN], np.frombuffer(chain["region"], np.uint32),
                         x - low, y)
                     length = max(end - start, other_end - other)
+                    if _covered(out, low + start, low + end):
+                        continue
                     if min(end - start, other_end - other) >= least_words and equal >= least_equal * length:
                         out.append((ids[row], low + start, end - start, chain["other"],
                                     chain["low"] + other, other_end - other, equal))
@@ -222,7 +230,7 @@ def repeated_passages(documents: DataFrame, *, least_words: int = LEAST_WORDS,
     Words are runs of letters and digits, with A-Z lower-cased; a passage may differ in single words as
     long as ``least_equal`` of its words are equal. Returns one row per passage and source: doc_id,
     first_word (position in the document), n_words, source_doc_id, source_first_word, source_n_words and
-    equal_words. The first document with a passage is only named as a source. A copy of a whole document
+    equal_words. A passage within a longer one of the same document is left out. The first document with a passage is only named as a source. A copy of a whole document
     is one passage. Where a passage's seeds lead to several earlier documents, none of which shares
     ``least_words`` words with this one, or where a passage repeats one word only, it may be missed.
     Documents without a shared passage, and null, empty or shorter texts, give no rows.
