@@ -74,12 +74,15 @@ def row_count(df: DataFrame, subject: str, lo: int | Column = 1,
 
 def orphans(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str,
             subject: str) -> DataFrame:
-    """Child rows whose non-null key has no parent row; nulls are never orphans."""
+    """Child rows whose non-null key has no parent row; nulls are never orphans.
+
+    Rows are counted per key before the join, so a key that very many rows hold is one row there.
+    """
     keys = parent.select(F.col(parent_col).alias("_k")).where(F.col("_k").isNotNull())
-    missing = child.where(F.col(child_col).isNotNull()).join(
-        keys, F.col(child_col) == F.col("_k"), "left_anti")
+    used = child.where(F.col(child_col).isNotNull()).groupBy(child_col).agg(F.count("*").alias("_n"))
+    missing = used.join(keys, F.col(child_col) == F.col("_k"), "left_anti")
     return missing.agg(F.lit("referential").alias("check"), F.lit(subject).alias("subject"),
-                       F.count(F.lit(1)).alias("violations")) \
+                       F.coalesce(F.sum("_n"), F.lit(0)).alias("violations")) \
         .withColumn("passed", F.col("violations") == 0)
 
 
