@@ -654,17 +654,17 @@ WHERE rn = 1"""
 
 STREAM_ORDER_LINES_DEDUP = "SELECT DISTINCT * FROM order_lines"
 
-_LAST_EVENT_PART = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} "
-                    "[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN TRY_CAST({c} || '-03:00' AS "
-                    "TIMESTAMPTZ) END")
+_EVENT_TIMES = ("order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
+                "order_delivered_customer_date")
 
 STREAM_LATE_ROWS_QUARANTINE = f"""
-WITH e AS (
-  SELECT order_id, exported_at, greatest({_LAST_EVENT_PART.format(c='order_purchase_timestamp')},
-    {_LAST_EVENT_PART.format(c='order_approved_at')},
-    {_LAST_EVENT_PART.format(c='order_delivered_carrier_date')},
-    {_LAST_EVENT_PART.format(c='order_delivered_customer_date')}) AS last_event
-  FROM shop_orders)
+WITH p AS (
+  SELECT order_id, exported_at, {', '.join(f'{_parse(c)} AS {c}' for c in _EVENT_TIMES)}
+  FROM shop_orders),
+e AS (
+  SELECT order_id, exported_at,
+         timezone('UTC', greatest({', '.join(_to_utc(c) for c in _EVENT_TIMES)})) AS last_event
+  FROM p)
 SELECT order_id, exported_at, last_event,
        (epoch_us(exported_at) - epoch_us(last_event)) / 86400e6 AS lag_days,
        CASE WHEN last_event IS NULL THEN 'invalid'
