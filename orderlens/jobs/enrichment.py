@@ -9,6 +9,7 @@ from orderlens.functions.time import local_to_utc
 from orderlens.operators import clean
 from orderlens.operators import orders as ops
 from orderlens.plans import enrich as plan
+from orderlens.plans import losses
 from orderlens.plans.run import run_enrichment
 from orderlens.sources.tables import read_all, read_table
 from orderlens.storage import new_run_folder, write_and_read
@@ -144,3 +145,12 @@ def delivery_shift_report(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"), F.count_if(shifted).alias("shifted"))
         .withColumn("share", F.col("shifted") / F.col("rows"))
     )
+
+
+def enrichment_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered order-seller pairs missing from the enriched result, with reason and lost value,
+    stored beside the result of the same run."""
+    raw, tables = _tables(spark, folder)
+    run_folder = new_run_folder(spark, "enrichment")
+    run = run_enrichment(spark, raw, run_folder)
+    return write_and_read(losses.enrichment_losses(tables, run.dimensions), f"{run_folder}/losses")

@@ -8,16 +8,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.jobs.quality import ENRICHED_RANGES
+from orderlens.operators import clean, quality
 from orderlens.plans import enrich as plan
 from orderlens.plans import loads
-from orderlens.plans.run import run_enrichment
+from orderlens.plans.run import MAX_BROADCAST_ROWS, run_enrichment
 from orderlens.sources.tables import read_all
-from orderlens.storage import new_run_folder, write_and_read
+from orderlens.storage import checked_broadcast, new_run_folder, write_and_read
 
 RUN_DATE = dt.date(2017, 11, 24)
 BACKFILL_START, BACKFILL_END = dt.date(2017, 1, 1), dt.date(2017, 12, 31)
 LOOP_START, LOOP_END = dt.date(2017, 2, 1), dt.date(2017, 3, 31)
 UPSERT_CUT = dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc)
+RERUN_START, RERUN_END = dt.date(2017, 11, 20), dt.date(2017, 12, 10)
 RETENTION_AS_OF, RETENTION_YEARS = dt.date(2018, 10, 17), 1
 SERVING_PERIOD = (dt.datetime(2018, 1, 1), dt.datetime(2018, 4, 1))
 SERVING_BOX = (-25.0, -15.0, -55.0, -40.0)
@@ -167,3 +170,58 @@ def serving_lookup(spark: SparkSession, folder: str) -> DataFrame:
     if top is None:
         return served.limit(0)
     return loads.lookup(served, top["seller_id"], SERVING_PERIOD, SERVING_BOX)
+
+
+def monthly_partition_load(spark: SparkSession, folder: str, grain: str = "month") -> DataFrame:
+    """Rerun some purchase days into a table partitioned by purchase month (or year).
+
+    The table first holds an early cut of the enrichment. The rerun replaces exactly its days, and
+    the other days of the same months keep their rows.
+    """
+    run_folder = new_run_folder(spark, "monthly_partition_load")
+    table = loads.DayPartitionedTable(spark, f"{run_folder}/served", f"purchase_{grain}")
+    early = run_enrichment(spark, _early_raw(spark, folder, UPSERT_CUT), f"{run_folder}/early",
+                           publish=False).result
+    table.replace_partitions(loads.with_purchase_period(early, grain))
+    rerun = enriched_days(spark, folder, f"{run_folder}/rerun", RERUN_START, RERUN_END)
+    loads.replace_days_in_periods(table, rerun, RERUN_START, RERUN_END, f"{run_folder}/staged")
+    return table.read()
+
+
+def backfill_changed_days(spark: SparkSession, folder: str, table_path: str,
+                          run_folder: str) -> DataFrame:
+    """Bring a published table up to date by replacing only the days whose rows changed.
+
+    Returns the changed days with their row counts and values before and after.
+    """
+    current = write_and_read(enriched_days(spark, folder, f"{run_folder}/current"),
+                             f"{run_folder}/staged", partition_by=(loads.PARTITION_COLUMN,))
+    table = loads.DayPartitionedTable(spark, table_path)
+    report = write_and_read(loads.changed_days(spark.read.parquet(table_path), current),
+                            f"{run_folder}/changed_days")
+    days = [row[0] for row in report.select(loads.PARTITION_COLUMN).collect()]
+    table.replace_range_days(current.where(F.col(loads.PARTITION_COLUMN).isin(*days)), days)
+    return report
+
+
+def changed_days_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish an early cut of the enrichment, then rerun the days that later exports changed."""
+    run_folder = new_run_folder(spark, "changed_days_backfill")
+    early = run_enrichment(spark, _early_raw(spark, folder, UPSERT_CUT), f"{run_folder}/early",
+                           publish=False).result
+    path = f"{run_folder}/served"
+    loads.DayPartitionedTable(spark, path).replace_partitions(loads.with_purchase_day(early))
+    return backfill_changed_days(spark, folder, path, run_folder)
+
+
+def gated_serving_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load enriched rows that pass every rule; the others go to quarantine with what they break."""
+    raw = read_all(spark, folder)
+    run_folder = new_run_folder(spark, "gated_serving_load")
+    result = run_enrichment(spark, raw, run_folder).result
+    sellers = write_and_read(clean.clean_sellers(raw.shop_sellers).select("seller_id"),
+                             f"{run_folder}/known_sellers")
+    checked = quality.broken_rules(result, ENRICHED_RANGES, ["order_id", "seller_id"],
+                                   checked_broadcast(sellers, MAX_BROADCAST_ROWS))
+    return loads.gated_load(write_and_read(checked, f"{run_folder}/checked"),
+                            f"{run_folder}/serving", f"{run_folder}/quarantine")

@@ -112,3 +112,10 @@ def data_quality_report(spark: SparkSession, folder: str,
     report = write_and_read(report, f"{run_folder}/quality_report")
     quality.alert_failures(report, raise_on_failure)
     return report
+
+
+def dq_weather_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Weather of the enriched rows against what each grid cell and calendar month leads to expect."""
+    run = run_enrichment(spark, read_all(spark, folder), new_run_folder(spark, "weather_quality"))
+    return quality.weather_by_location(run.result,
+                                       quality.weather_bounds(run.dimensions.weather_daily))

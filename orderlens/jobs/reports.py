@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import clean, delivery, estimates
+from orderlens.operators import clean, delivery, estimates, sellers
 from orderlens.operators import orders as ops
 from orderlens.operators.orders import MONEY
 from orderlens.plans import enrich as plan
@@ -117,3 +117,26 @@ def customer_repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
     purchase, and whether they bought more than once."""
     tables, totals = _order_seller_totals(spark, folder)
     return delivery.repeat_buyers(totals, tables.customers)
+
+
+def state_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, rows and revenue of the enriched rows per customer state and UTC purchase month."""
+    raw = read_all(spark, folder)
+    return sellers.state_monthly_revenue(
+        plan.seller_order_context(raw), clean.clean_orders(raw.shop_orders),
+        clean.first_export_per_customer(raw.shop_customers))
+
+
+def seller_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Sellers by month of their first delivered sale, and how many sell in each later month."""
+    _, totals = _order_seller_totals(spark, folder)
+    return sellers.cohort_activity(totals)
+
+
+def seller_delivery_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: how far its delivered lines travel to the customer, and their mean freight."""
+    raw = read_all(spark, folder)
+    tables = plan.clean_tables(raw)
+    return sellers.delivery_distance(
+        ops.join_items_orders(tables.items, tables.orders), clean.clean_sellers(raw.shop_sellers),
+        clean.first_export_per_customer(raw.shop_customers), ops.zip_centroids(tables.geolocations))

@@ -9,9 +9,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.weather import with_delivery_cell
+
 log = logging.getLogger(__name__)
 
 
@@ -39,21 +41,24 @@ def not_null(df: DataFrame, columns: Sequence[str], prefix: str = "") -> DataFra
     return _rows(df, [("not_null", prefix + c, _missing(c, types[c])) for c in columns])
 
 
+def _outside(col: str, lo: float | None, hi: float | None, strict_lo: bool) -> Column:
+    """Whether a value is missing or outside ``[lo, hi]``; ``strict_lo`` excludes ``lo`` itself."""
+    c = F.col(col)
+    ok = F.lit(True)
+    if lo is not None:
+        ok = ok & ((c > lo) if strict_lo else (c >= lo))
+    if hi is not None:
+        ok = ok & (c <= hi)
+    return ~F.coalesce(ok, F.lit(False))
+
+
 def value_ranges(df: DataFrame, rules: Sequence[tuple[str, float | None, float | None, bool]]
                  ) -> DataFrame:
     """Rows outside ``[lo, hi]`` per column; ``strict_lo`` makes the lower bound exclusive.
 
     Each rule is (column, lo, hi, strict_lo); a missing bound is open.
     """
-    checks = []
-    for col, lo, hi, strict_lo in rules:
-        c = F.col(col)
-        ok = F.lit(True)
-        if lo is not None:
-            ok = ok & ((c > lo) if strict_lo else (c >= lo))
-        if hi is not None:
-            ok = ok & (c <= hi)
-        checks.append(("range", col, ~F.coalesce(ok, F.lit(False))))
+    checks = [("range", rule[0], _outside(*rule)) for rule in rules]
     return _rows(df, checks)
 
 
@@ -111,3 +116,60 @@ def alert_failures(report: DataFrame, raise_on_failure: bool = False) -> None:
                     row["subject"], row["violations"])
     if failed and raise_on_failure:
         raise RuntimeError(f"{len(failed)} data-quality checks failed")
+
+
+def _measures(temperature: str, precipitation: str) -> Column:
+    """Two rows per row: (measure, value) of its temperature and of its precipitation."""
+    return F.inline(F.array(*[
+        F.struct(F.lit(name).alias("measure"), F.col(col).alias("value"))
+        for name, col in (("temperature", temperature), ("precipitation", precipitation))]))
+
+
+def weather_bounds(daily: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Expected range of each weather measure per grid cell and calendar month, all years together.
+
+    ``low`` and ``high`` lie ``deviations`` sample standard deviations from the mean, and rain is
+    never expected below 0. With fewer than two values there is no expectation: both are null.
+    """
+    values = daily.select("latitude", "longitude", F.month("obs_date").alias("month"),
+                          _measures("mean_temp", "precipitation"))
+    spread = F.stddev_samp("value") * deviations
+    enough = F.count("value") >= 2
+    low = F.when(F.col("measure") == "precipitation", 0.0).otherwise(F.avg("value") - spread)
+    return values.groupBy("latitude", "longitude", "month", "measure").agg(
+        F.when(enough, low).alias("low"), F.when(enough, F.avg("value") + spread).alias("high"))
+
+
+def weather_by_location(result: DataFrame, bounds: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Enriched rows whose weather is outside its cell's bounds, per cell, delivery month and measure."""
+    cells = with_delivery_cell(result).select(
+        F.col("cell_latitude").alias("latitude"), F.col("cell_longitude").alias("longitude"),
+        F.month("order_delivered_customer_date").alias("month"),
+        _measures("delivery_date_mean_temp", "delivery_date_precipitation_sum"))
+    keys = ["latitude", "longitude", "month", "measure"]
+    # Equal values are counted once each before the join, which keeps a busy cell small there.
+    outside = ((F.col("value") < F.col("low") - tolerance)
+               | (F.col("value") > F.col("high") + tolerance))
+    return (cells.groupBy(*keys, "value").agg(F.count("*").alias("n")).join(bounds, keys, "left")
+            .groupBy(*keys, "low", "high")
+            .agg(F.sum("n").alias("rows"),
+                 F.sum(F.when(outside, F.col("n")).otherwise(0)).alias("violations"))
+            .withColumn("passed", F.col("violations") == 0))
+
+
+def broken_rules(rows: DataFrame, ranges: Sequence[tuple[str, float | None, float | None, bool]],
+                 keys: Sequence[str], known_sellers: DataFrame) -> DataFrame:
+    """Distinct ``rows`` with ``failed_rules``, the names of the rules each one breaks, sorted.
+
+    A rule is a column's name (its value is out of range), ``repeated_key`` (another distinct row
+    has the same ``keys``, so all of them fail) or ``unknown_seller``. ``known_sellers`` holds one row
+    per seller.
+    """
+    distinct = rows.distinct()
+    shared = F.count("*").over(Window.partitionBy(*keys)) > 1
+    known = known_sellers.select("seller_id", F.lit(True).alias("_known"))
+    checks = [F.when(_outside(*rule), F.lit(rule[0])) for rule in ranges]
+    checks += [F.when(F.col("_shared"), F.lit("repeated_key")),
+               F.when(F.col("_known").isNull(), F.lit("unknown_seller"))]
+    return (distinct.withColumn("_shared", shared).join(known, "seller_id", "left")
+            .select(*rows.columns, F.array_sort(F.array_compact(F.array(*checks))).alias("failed_rules")))
