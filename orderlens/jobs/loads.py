@@ -96,9 +96,9 @@ def replay_daily_runs(spark: SparkSession, folder: str, table_path: str, start:
     from the staged day. Every step is an idempotent partition replacement, so repeating a day or
     restarting from ``resume_from`` leaves the same table.
     """
-    staged = _staged_days(spark, folder, run_folder, start, end)
-    table = loads.DayPartitionedTable(spark, table_path)
     day = resume_from or start
+    staged = _staged_days(spark, folder, run_folder, day, end)
+    table = loads.DayPartitionedTable(spark, table_path)
     while day <= end:
         rows = staged.where(F.col(loads.PARTITION_COLUMN) == F.lit(day))
         table.replace_range(rows, day, day)
