@@ -44,7 +44,7 @@ def not_null(df: DataFrame, columns: Sequence[str], prefix: str = "") -> DataFra
 def _outside(col: str, lo: float | None, hi: float | None, strict_lo: bool) -> Column:
     """Whether a value is missing or outside ``[lo, hi]``; ``strict_lo`` excludes ``lo`` itself."""
     c = F.col(col)
-    ok = F.lit(True)
+    ok = ~F.isnan(c)
     if lo is not None:
         ok = ok & ((c > lo) if strict_lo else (c >= lo))
     if hi is not None:
