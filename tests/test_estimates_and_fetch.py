@@ -137,6 +137,12 @@ def test_cache_refresh_fetches_only_missing_keys_and_appends(spark):
     table = weather.weather_daily_table(responses.unionByName(cache))
     keys = {(r.latitude, r.longitude, r.obs_date) for r in table.collect()}
     assert {(r.latitude, r.longitude, r.obs_date) for r in needed.collect()} <= keys
+    # What was fetched is held from then on; a request without an answer stays planned.
+    more = needed.union(spark.createDataFrame([(5.125, -60.125, dt.date(2017, 2, 1))], needed.schema))
+    for attempt in range(2):
+        plan = refresh_cache(spark, more, responses, f"{run}/cache", f"{run}/plan-{attempt}")
+        assert [(r.latitude, r.days) for r in plan.collect()] == [(5.125, [dt.date(2017, 2, 1)])]
+    assert spark.read.parquet(f"{run}/cache").count() == 2
 
 
 def test_weather_fetch_job_replays_recorded_attempts(spark):
