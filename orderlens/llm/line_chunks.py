@@ -1,8 +1,8 @@
-"""Remove chunks of several lines that already occur earlier in the corpus.
+"""Remove runs of several lines that already occur earlier in the corpus.
 
-Chunk bounds depend on the text alone: a hash rolls over each two neighbouring lines, and a chunk
-ends where it is divisible by a constant. Lines inserted or dropped elsewhere therefore move no
-bound, and a shared run of lines is cut alike in every document. Only DataFrame functions are used.
+Every two neighbouring lines that are not blank are one chunk, so chunks overlap and each repeated run
+of lines consists of repeated chunks, wherever it begins and ends and whatever surrounds it. Only
+DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -15,69 +15,66 @@ from pyspark.sql import functions as F
 from orderlens.llm.narrowing import keep_likely_matches
 from orderlens.storage import new_run_folder, write_and_read
 
-# One in this many line pairs ends a chunk.
-BOUND_EVERY = 3
-
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use`` of a value that is computed once, also where ``use`` reads it inside a loop."""
     return F.transform(F.array(value), use)[0]
 
 
-def _ends(hashes: Column) -> Column:
-    """After how many lines each chunk ends; the last line always ends one."""
-    bounds = F.transform(hashes, lambda own, i: F.when(
-        (i == F.size(hashes) - 1)
-        | (F.pmod(F.xxhash64(F.get(hashes, i - 1), own), F.lit(BOUND_EVERY)) == 0), i + 1))
-    return F.filter(bounds, lambda end: end.isNotNull())
-
-
 def _chunks(text: Column) -> Column:
-    """The chunks of a text as an array of structs: text, and whether two of its lines are not blank."""
-    def piece(lines: Column, start: Column, end: Column) -> Column:
-        return _with(F.slice(lines, start + 1, end - start), lambda own: F.struct(
-            F.array_join(own, "\n").alias("text"),
-            (F.size(F.filter(own, lambda line: F.trim(line) != "")) > 1).alias("several")))
-
+    """The chunks of a text as an array of structs: first line, last line, and text with the blank lines between."""
     def cut(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return _with(_with(hashes, _ends), lambda ends: F.transform(
-            ends, lambda end, i: piece(lines, F.coalesce(F.get(ends, i - 1), F.lit(0)), end)))
+        filled = F.filter(F.transform(lines, lambda line, i: F.when(line.rlike(r"\S"), i)),
+                          lambda i: i.isNotNull())
+        return _with(filled, lambda at: F.transform(F.slice(at, 2, F.size(at)), lambda last, i: F.struct(
+            F.get(at, i).alias("first"), last.alias("last"),
+            F.array_join(F.slice(lines, F.get(at, i) + 1, last - F.get(at, i) + 1), "\n").alias("text"))))
 
     return _with(F.split(text, "\n", -1), cut)
 
 
+def _without(text: Column, removed: Column) -> Column:
+    """The text without the ``removed`` chunks, which are sorted and may overlap."""
+    def keep(lines: Column) -> Column:
+        def before(chunk: Column, i: Column) -> Column:
+            start = F.coalesce(F.get(removed, i - 1)["last"] + 1, F.lit(0))
+            return F.slice(lines, start + 1, F.greatest(chunk["first"] - start, F.lit(0)))
+
+        rest = F.slice(lines, F.element_at(removed, -1)["last"] + 2, F.size(lines))
+        return F.array_join(F.concat(F.flatten(F.transform(removed, before)), rest), "\n")
+
+    return _with(F.split(text, "\n", -1), keep)
+
+
 def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
-    """All documents, with every repeated chunk of lines removed from all places but its first.
-
-    A chunk counts when at least two of its lines are not blank. Its first place is the one with the
-    smallest doc_id, then the earliest in the text; the others are removed after their bytes have been
-    compared with it. The columns are those of ``documents``, in the same order, and only ``text``
-    changes: the remaining chunks are joined by line feeds, so a text of nothing but repeats becomes
-    empty. Null and empty texts stay as they are. ``doc_id`` must be unique; other columns may have any
-    names.
+    """All documents, without the runs of two or more lines that occur earlier.
+
+    A line goes when it and a neighbouring line occur together earlier: in a document of smaller doc_id,
+    or further up in the same text. Blank lines are no neighbours; those between two such lines must be
+    equal too and go with them. Places are compared byte by byte. The first place of every line stays.
+    The columns are those of ``documents``, in the same order, and only ``text`` changes: the remaining
+    lines are joined by line feeds, so a text of nothing but repeats becomes empty. Null and empty texts
+    stay as they are. ``doc_id`` must be unique; other columns may have any names.
     """
     folder = new_run_folder(documents.sparkSession, "line_chunks")
-    chunks = (documents.select("doc_id", F.posexplode(_chunks(F.col("text"))).alias("at", "chunk"))
-              .where("chunk.several")
-              .select("doc_id", "at", F.xxhash64("chunk.text").alias("hash"), "chunk.text"))
+    chunks = (documents.select("doc_id", F.explode(_chunks(F.col("text"))).alias("chunk"))
+              .select("doc_id", "chunk.first", "chunk.last", F.xxhash64("chunk.text").alias("hash"), "chunk.text"))
     repeated = write_and_read(
-        chunks.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1").select("hash", "first"), f"{folder}/repeated")
+        chunks.groupBy("hash").agg(F.min(F.struct("doc_id", "first")).alias("earliest"), F.count("*").alias("n"))
+        .where("n > 1").select("hash", "earliest"), f"{folder}/repeated")
 
     # Texts are shuffled only for chunks that may be repeated.
     placed = keep_likely_matches(chunks, F.col("hash"), repeated, "hash").join(repeated, "hash")
-    placed = write_and_read(placed.withColumn("is_first", F.struct("doc_id", "at") == F.col("first"))
-                            .drop("first"), f"{folder}/placed")
-    firsts = placed.where("is_first").select("hash", F.col("text").alias("first_text"))
-    removed = (placed.where("not is_first").join(firsts, "hash").where("text = first_text")
-               .groupBy("doc_id").agg(F.collect_set("at").alias("removed")))
+    placed = write_and_read(placed.withColumn("is_earliest", F.struct("doc_id", "first") == F.col("earliest"))
+                            .drop("earliest"), f"{folder}/placed")
+    earliest = placed.where("is_earliest").select("hash", F.col("text").alias("earliest_text"))
+    removed = (placed.where("not is_earliest").join(earliest, "hash").where("text = earliest_text")
+               .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("removed")))
     removed = write_and_read(removed, f"{folder}/removed").withColumnRenamed("doc_id", "removed_from")
 
     rows = documents.select(F.struct("*").alias("row"))
-    kept = F.filter(_chunks(F.col("row.text")), lambda _, i: ~F.array_contains("removed", i))
     text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(
-        F.array_join(F.transform(kept, lambda chunk: chunk["text"]), "\n"))
+        _without(F.col("row.text"), F.col("removed")))
     return (rows.join(removed, F.col("row.doc_id") == F.col("removed_from"), "left")
             .select(*(text.alias(name) if name == "text" else F.col("row")[name].alias(name)
                       for name in documents.columns)))

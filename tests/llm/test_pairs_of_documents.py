@@ -46,9 +46,30 @@ def test_chunks_leave_only_their_first_place(spark):
     assert result.columns == table.columns
     left = {r.doc_id: r.text for r in result.collect()}
     assert left[1] == texts[1] and left[3] is None and left[4] == ""
-    # Only the chunks at the ends, which the new lines have changed, may stay.
-    assert {"new start", "new end"} <= set(left[2].split("\n")) and left[2].count("\n") < 20
-    assert left[5].count("\n") <= 8
+    assert left[2] == "new start\nnew end" and left[5] == ""
+
+
+def test_whole_repeated_runs_go(spark):
+    texts = {1: "a\nb\n\nc\nd\ne", 2: "x\nb\n\nc\ny\nd\nz", 3: "b\nc\nd\r\n \r\ne", 4: "q\nd\ne\n\nq\nd\ne\nr\n",
+             5: "a\n\n\nb", 6: "\n\n", 7: "f\nf\nf"}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(table).collect()}
+    assert left == texts | {2: "x\ny\nd\nz", 4: "q\n\nr\n", 7: "f"}
+
+
+def test_no_repeated_lines_are_left(documents, corpus):
+    seen, expected = set(), {}
+    for doc, text in sorted(corpus.items()):
+        lines = text.split("\n") if text else []
+        filled = [k for k, line in enumerate(lines) if line.strip()]
+        gone = set()
+        for first, last in zip(filled, filled[1:]):
+            chunk = tuple(lines[first:last + 1])
+            gone |= set(range(first, last + 1)) if chunk in seen else set()
+            seen.add(chunk)
+        expected[doc] = "\n".join(line for k, line in enumerate(lines) if k not in gone) if text else text
+    assert {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(documents).collect()} == expected
+    assert expected != corpus
 
 
 def test_benchmark_items_are_found_whatever_their_punctuation(spark):
