@@ -1,8 +1,10 @@
 """Find license notices by conditional compression.
 
-A line that may state a license is compressed alone and again with each notice as zstandard's raw
-dictionary. The notice that saves the most names the license, if the wording confirms it: the words
-that tell this license from others are all there, and few other words of the notice are missing.
+Lines around a word that may state a license form a block, since notices are wrapped at any width. The
+block's words are aligned with each notice, and the lines that hold the notice are compressed alone and
+again with the notice as zstandard's raw dictionary. The notice that saves the most names the license,
+if the wording confirms it: the words that tell this license from others are all there, and few other
+words of the notice are missing. SPDX tags name their licenses themselves.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ import difflib
 import functools
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import zstandard
@@ -36,10 +38,41 @@ NOTICES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0", "cc by-sa 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0", "cc by-nc 4.0"),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0", "cc0 1.0"),
+    ("CC-BY-4.0", "Distributed under CC BY 4.0", "cc by 4.0"),
+    ("CC-BY-SA-4.0", "Distributed under CC BY-SA 4.0", "cc by-sa 4.0"),
+    ("CC-BY-NC-4.0", "Distributed under CC BY-NC 4.0", "cc by-nc 4.0"),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License",
+     "creative commons attribution 4.0"),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
+                     "License", "creative commons attribution-sharealike 4.0"),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
+                     "License", "creative commons attribution-noncommercial 4.0"),
+    *((license_id, f"you can redistribute it and/or modify it under the terms of the GNU {name} as published by "
+                   f"the Free Software Foundation, either version {version} of the License, or (at your option) "
+                   "any later version", f"gnu {name.split()[0].lower()} published {version}")
+      for license_id, name, version in (
+          ("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"),
+          ("LGPL-2.0", "Library General Public License", "2"), ("LGPL-2.1", "Lesser General Public License", "2.1"),
+          ("LGPL-3.0", "Lesser General Public License", "3"), ("AGPL-3.0", "Affero General Public License", "3"))),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla 2.0"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to "
+                     "endorse or promote products derived from this software without specific prior written "
+                     "permission", "neither name endorse promote permission"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+            "is hereby granted", "permission use copy modify fee granted"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain",
+     "unencumbered public domain"),
 )
 
-# Lines without any of these words are not compressed.
-CANDIDATE = r"(?i)licen[cs]|permission|redistribution|public domain"
+SPDX_TAG = re.compile(r"(?i:SPDX-License-Identifier):\s*(\(*[\w.+-]+\)*(?:\s+(?:AND|OR|WITH)\s+\(*[\w.+-]+\)*)*)")
+
+# Only blocks around a line with one of these words are compared.
+CANDIDATE = r"(?i)licen[cs]|permission|redistribution|public domain|creative commons|\bcc0?\b"
+
+# Words on either side of such a line that belong to its block; the longest notice has 41.
+BLOCK_WORDS = 60
+# Words that may be put in between two words of a wrapped notice.
+MOST_BETWEEN = 8
 
 LEAST_SAVING = 0.3
 MOST_MISSING = 0.4
@@ -51,63 +84,116 @@ def _words(text: str) -> list[str]:
 
 @dataclass(frozen=True)
 class Match:
+    """A license, and the first and last line that state it."""
+
     license_id: str
     saving: float
     missing: int
+    first: int
+    last: int
+
+
+def _saving(data: bytes, notice: zstandard.ZstdCompressor) -> float:
+    return 1 - len(notice.compress(data)) / len(zstandard.ZstdCompressor(level=19).compress(data))
+
+
+@functools.lru_cache(maxsize=1_000)
+def _with_notice(notice: str) -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(level=19, dict_data=zstandard.ZstdCompressionDict(
+        notice.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
 
-@functools.lru_cache(maxsize=1)
-def _dictionaries() -> list[zstandard.ZstdCompressor]:
-    return [zstandard.ZstdCompressor(level=19, dict_data=zstandard.ZstdCompressionDict(
-        notice.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for _, notice, _ in NOTICES]
+def _aligned(expected: list[str], words: list[str], most_between: int) -> list[difflib.Match]:
+    """Equal runs of words in order, without those that lie too far from the others."""
+    parts: list[list[difflib.Match]] = [[]]
+    for run in difflib.SequenceMatcher(None, expected, words, autojunk=False).get_matching_blocks()[:-1]:
+        if parts[-1] and (run.b - parts[-1][-1].b) - (run.a - parts[-1][-1].a) > most_between:
+            parts.append([])
+        parts[-1].append(run)
+    return max(parts, key=lambda part: sum(run.size for run in part))
 
 
 @functools.lru_cache(maxsize=10_000)
-def license_of(line: str) -> Match | None:
-    """The license that ``line`` states, if any."""
-    data = line.strip().encode()
-    if not data:
-        return None
-    alone = len(zstandard.ZstdCompressor(level=19).compress(data))
-    savings = [1 - len(with_notice.compress(data)) / alone for with_notice in _dictionaries()]
-    words = _words(line)
-    for place in sorted(range(len(NOTICES)), key=lambda k: (-savings[k], k)):
-        if savings[place] < LEAST_SAVING * min(1.0, len(NOTICES[place][1]) / len(data)):
-            return None
-        license_id, notice, telling = NOTICES[place]
+def license_of(block: str) -> Match | None:
+    """The license that a block of lines states, if any."""
+    lines = block.split("\n")
+    placed = [(word, k) for k, line in enumerate(lines) for word in _words(line)]
+    words, found = [word for word, _ in placed], []
+    for license_id, notice, telling in NOTICES:
+        if not set(telling.split()) <= set(words):
+            continue
         expected = _words(notice)
-        same = difflib.SequenceMatcher(None, expected, words, autojunk=False).get_matching_blocks()
-        found = [word for block in same for word in expected[block.a:block.a + block.size]]
-        missing = len(expected) - len(found)
-        if set(telling.split()) <= set(found) and missing <= MOST_MISSING * len(expected):
-            return Match(license_id, savings[place], missing)
-    return None
+        runs = _aligned(expected, words, MOST_BETWEEN if len(lines) > 1 else len(words))
+        same = [word for run in runs for word in expected[run.a:run.a + run.size]]
+        missing = len(expected) - len(same)
+        if not set(telling.split()) <= set(same) or missing > MOST_MISSING * len(expected):
+            continue
+        first, last = placed[runs[0].b][1], placed[runs[-1].b + runs[-1].size - 1][1]
+        data = "\n".join(lines[first:last + 1]).strip().encode()
+        saving = _saving(data, _with_notice(notice))
+        if saving >= LEAST_SAVING * min(1.0, len(notice) / len(data)):
+            found.append(Match(license_id, saving, missing, first, last))
+    return max(found, key=lambda match: match.saving, default=None)
+
+
+def _tagged(line: str, at: int) -> list[Match]:
+    """The licenses that SPDX tags in a line name; exceptions to a license are not licenses."""
+    named = [license_id.strip("() ") for tag in SPDX_TAG.findall(line)
+             for license_id in re.split(r"\s+(?:AND|OR)\s+", re.sub(r"\s+WITH\s+[\w.+-]+", "", tag))]
+    return [Match(name, _saving(line.strip().encode(), _with_notice(f"SPDX-License-Identifier: {name}")), 0, at, at)
+            for name in dict.fromkeys(named)]
+
+
+def notices_in(text: str) -> list[Match]:
+    """All notices of a text in order. A line belongs to one notice, or to the tags in it."""
+    lines = text.split("\n")
+    candidates = [k for k, line in enumerate(lines) if re.search(CANDIDATE, line)]
+    found, taken = [], set()
+    for k in candidates:
+        alone = license_of(lines[k])
+        matches = _tagged(lines[k], k) or ([replace(alone, first=k, last=k)] if alone else [])
+        found += matches
+        taken |= {k} if matches else set()
+
+    def reach(k: int, step: int) -> int:
+        """The last line in one direction that belongs to the block of line ``k``."""
+        words = 0
+        while 0 <= k + step < len(lines) and k + step not in taken and words < BLOCK_WORDS:
+            k += step
+            words += len(_words(lines[k]))
+        return k
+
+    for k in candidates:
+        while k not in taken:
+            start = reach(k, -1)
+            match = license_of("\n".join(lines[start:reach(k, 1) + 1]))
+            if not match:
+                break
+            found.append(replace(match, first=start + match.first, last=start + match.last))
+            taken |= set(range(start + match.first, start + match.last + 1))
+    return sorted(found, key=lambda match: match.first)
 
 
 def license_notices(documents: DataFrame) -> DataFrame:
-    """One row per line that states a known license.
+    """One row per notice that states a known license, and per license in an SPDX tag.
 
-    Returns doc_id, line (from 0), license_id, saving (share of compressed bytes that the notice saves)
-    and missing_words (words of the notice that the line lacks). Whole texts are read. Documents without
-    a notice, and null or empty texts, give no rows; repeated lines each give one. Other columns are
-    ignored.
+    Returns doc_id, line (where the notice begins, from 0), license_id, saving (share of compressed bytes
+    that the notice saves) and missing_words (words of the notice that the text lacks). A notice may be
+    wrapped over several lines. Whole texts are read. Documents without a notice, and null or empty texts,
+    give no rows; repeated notices each give one. Other columns are ignored.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [license_of(text) for text in batch["text"].to_pylist()]
-            kept = [k for k, match in enumerate(found) if match]
-            matches = [found[k] for k in kept]
+            found = [(row, match) for row, text in enumerate(batch["text"].to_pylist()) for match in notices_in(text)]
+            matches = [match for _, match in found]
             yield pa.RecordBatch.from_arrays([
-                batch["doc_id"].take(pa.array(kept, pa.int64())),
-                batch["line"].take(pa.array(kept, pa.int64())),
+                batch["doc_id"].take(pa.array([row for row, _ in found], pa.int64())),
+                pa.array([m.first for m in matches], pa.int32()),
                 pa.array([m.license_id for m in matches], pa.string()),
                 pa.array([m.saving for m in matches], pa.float64()),
                 pa.array([m.missing for m in matches], pa.int32()),
             ], names=["doc_id", "line", "license_id", "saving", "missing_words"])
 
-    lines = (documents.where(F.col("text").rlike(CANDIDATE))
-             .select(F.col("doc_id").cast("long").alias("doc_id"),
-                     F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
-             .where(F.col("text").rlike(CANDIDATE)))
-    return lines.mapInArrow(
+    texts = documents.where(F.col("text").rlike(CANDIDATE)).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return texts.mapInArrow(
         scan, "doc_id long, line int, license_id string, saving double, missing_words int")

@@ -128,3 +128,32 @@ def test_license_notices(spark):
     rows = licenses.license_notices(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     assert {(r.doc_id, r.line, r.license_id) for r in rows} == {
         (1, 1, "Apache-2.0"), (1, 2, "MIT"), (3, 0, "GPL-2.0"), (6, 0, "CC-BY-SA-4.0")}
+
+
+def test_wrapped_notices_and_tags():
+    gnu = ("# This program is free software{} you can redistribute it and/or modify\n"
+           "# it under the terms of the GNU {}General Public License as published by\n"
+           "# the Free Software Foundation{} either version {} of the License, or\n# (at your option) any later version.")
+    notices = {
+        "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+               "of this software and associated documentation files (the \"Software\"), to deal\n"
+               "in the Software without restriction, including without limitation the rights",
+        "BSD": "Redistribution and use in source and binary forms, with or without\n"
+               "modification, are permitted provided that the following conditions are met:",
+        "GPL-2.0": gnu.format(";", "", ";", 2), "GPL-3.0": gnu.format(":", "", ",", 3),
+        "LGPL-2.1": gnu.format(";", "Lesser ", ";", 2.1), "AGPL-3.0": gnu.format(":", "Affero ", ",", 3),
+        "Apache-2.0": " * Licensed under the Apache\n * License, Version 2.0 (the \"License\");\n"
+                      " * you may not use this file except in compliance with the License.",
+        "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n"
+                   " * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one",
+        "CC-BY-4.0": "Distributed under CC BY 4.0",
+    }
+    for license_id, notice in notices.items():
+        text = f"A short tool for lists.\n\n{notice}\n\nimport os\nprint(os.name)"
+        assert [(m.license_id, m.first) for m in licenses.notices_in(text)] == [(license_id, 2)]
+    everything = "\n\n".join(notices.values())
+    assert [m.license_id for m in licenses.notices_in(everything)] == list(notices)
+    tags = "// SPDX-License-Identifier: MIT\n# SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-2-Clause"
+    assert [(m.license_id, m.first) for m in licenses.notices_in(tags)] == [
+        ("MIT", 0), ("GPL-2.0-only", 1), ("BSD-2-Clause", 1)]
+    assert licenses.notices_in("The people at MIT got\na new driving license.\nPermission was granted.") == []
