@@ -23,7 +23,7 @@ from orderlens.storage import new_run_folder, write_and_read
 SEED_WORDS = 6
 # Of this many neighbouring seeds the one that hashes lowest is picked, so SEED_WORDS + SEED_WINDOW - 1
 # equal words in a row always share a seed.
-SEED_WINDOW = 14
+SEED_WINDOW = 5
 
 SEED_GAIN = 8.0
 GAP_COST = 0.1
@@ -116,11 +116,33 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     return found
 
 
-def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[int, int, int, int, int]:
+def _extend(back: np.ndarray, ahead: np.ndarray, missing: int, least_equal: float) -> tuple[int, int]:
+    """How far to extend a passage both ways, given which words beyond its ends are equal.
+
+    Each equal word gains and each other word costs, so that the sum is zero at a share of
+    ``least_equal``. The best sum wins among the extensions by at least ``missing`` words, if there are
+    any. An extension ends with an equal word.
+    """
+    steps, gains = [], []
+    for same in (back, ahead):
+        steps.append(np.append(0, np.flatnonzero(same) + 1))
+        gains.append(np.append(0.0, np.cumsum(same - least_equal))[steps[-1]])
+    if missing > 0:
+        total = gains[0][:, None] + gains[1]
+        enough = steps[0][:, None] + steps[1] >= missing
+        if enough.any():
+            i, j = np.unravel_index(np.where(enough, total, -np.inf).argmax(), total.shape)
+            return int(steps[0][i]), int(steps[1][j])
+    return int(steps[0][gains[0].argmax()]), int(steps[1][gains[1].argmax()])
+
+
+def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray, least_words: int = LEAST_WORDS,
+          least_equal: float = LEAST_EQUAL) -> tuple[int, int, int, int, int]:
     """Bounds in ``a`` and ``b`` of the passage along a chain, and its number of equal words.
 
     Seeds on one diagonal are compared word by word, with everything between them. Where the diagonal
-    changes, words were put in or left out there; both sides are extended while words are equal.
+    changes, words were put in or left out there; both sides are extended while words are equal. The
+    ends of the chain are extended through other words too, as long as enough words are equal.
     """
     last = np.append(np.flatnonzero(np.diff(x - y)), len(x) - 1)
     first = np.append(0, last[:-1] + 1)
@@ -140,7 +162,15 @@ def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[i
         if stop > i:
             equal += int((a[i:stop] == b[j:j + stop - i]).sum())
             end_a, end_b = stop, j + stop - i
-    return start[0], end_a, start[1], end_b, equal
+    start_a, start_b = start
+    room = min(start_a, start_b)
+    back = (a[start_a - room:start_a] == b[start_b - room:start_b])[::-1]
+    room = min(len(a) - end_a, len(b) - end_b)
+    ahead = a[end_a:end_a + room] == b[end_b:end_b + room]
+    missing = least_words - min(end_a - start_a, end_b - start_b)
+    before, after = _extend(back, ahead, missing, least_equal)
+    equal += int(back[:before].sum() + ahead[:after].sum())
+    return start_a - before, end_a + after, start_b - before, end_b + after, equal
 
 
 def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +235,7 @@ def _aligner(least_words: int, least_equal: float) -> Callable:
                         continue
                     start, end, other, other_end, equal = align(
                         own[low:x[-1] + SEED_WORDS + MARGIN], np.frombuffer(chain["region"], np.uint32),
-                        x - low, y)
+                        x - low, y, least_words, least_equal)
                     length = max(end - start, other_end - other)
                     if _covered(out, low + start, low + end):
                         continue
@@ -231,7 +261,7 @@ def repeated_passages(documents: DataFrame, *, least_words: int = LEAST_WORDS,
     long as ``least_equal`` of its words are equal. Returns one row per passage and source: doc_id,
     first_word (position in the document), n_words, source_doc_id, source_first_word, source_n_words and
     equal_words. A passage within a longer one of the same document is left out. The first document with a passage is only named as a source. A copy of a whole document
-    is one passage. Where a passage's seeds lead to several earlier documents, none of which shares
+    is one passage. A passage without ``SEED_WORDS`` equal words in a row is missed. Where a passage's seeds lead to several earlier documents, none of which shares
     ``least_words`` words with this one, or where a passage repeats one word only, it may be missed.
     Documents without a shared passage, and null, empty or shorter texts, give no rows.
     ``doc_id`` must be unique; other columns are ignored.

@@ -1,5 +1,7 @@
 """Near duplicates, repeated passages, repeated line chunks and benchmark items."""
 
+import random
+
 import brute_force
 import pytest
 
@@ -38,6 +40,23 @@ def test_passages_are_found_with_edits(spark):
     assert rows == {2: (10, 60, 1, 80, 60, 60), 3: (33, 60, 1, 80, 60, 59), 4: (0, 61, 1, 80, 60, 60)}
 
 
+@pytest.mark.parametrize(("words", "changed", "least_found"), [(60, 3, 0.99), (60, 6, 0.97), (80, 8, 0.98), (60, 12, 0.7)])
+def test_edited_passages_are_found(spark, words, changed, least_found):
+    generator, texts, trials = random.Random(words + changed), {}, 200
+    for k in range(trials):
+        shared = [f"s{k}x{i}" for i in range(words)]
+        edited = list(shared)
+        for i in generator.sample(range(1, words - 1), changed):
+            edited[i] = f"e{k}x{i}"
+        for doc, passage in ((k, shared), (trials + k, edited)):
+            texts[doc] = " ".join([f"a{doc}x{i}" for i in range(70)] + passage + [f"b{doc}x{i}" for i in range(70)])
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = repeated_passages.repeated_passages(table).collect()
+    assert all(r.source_doc_id == r.doc_id - trials and r.equal_words >= 0.8 * r.n_words for r in rows)
+    found = len({r.doc_id for r in rows}) / trials
+    assert found >= least_found, found
+
+
 def test_chunks_leave_only_their_first_place(spark):
     lines = [f"line {k} of text" for k in range(40)]
     texts = {1: "\n".join(lines), 2: "\n".join(["new start", *lines, "new end"]), 3: None, 4: "", 5: "\n".join(lines)}
