@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.llm import (
-    contamination, language_model, licenses, line_chunks, near_duplicates, packing, quality,
-    repeated_passages, token_lengths, token_table,
+    contamination, language_model, licenses, line_chunks, near_duplicates, ordered_packing, packing,
+    quality, repeated_passages, token_lengths, token_table,
 )
 from orderlens.sources.tables import read_table
 from orderlens.storage import new_run_folder
@@ -64,3 +64,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def token_length_report(spark: SparkSession, folder: str) -> DataFrame:
     """What each context limit keeps of the corpus."""
     return token_lengths.token_length_report(read_table(spark, folder, "documents"))
+
+
+def ordered_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 4,096 tokens, in stored order."""
+    return ordered_packing.pack_in_order(read_table(spark, folder, "documents"))

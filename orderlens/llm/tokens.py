@@ -1,8 +1,9 @@
 """Token ids of text columns, by a tokenizer file of the ``tokenizers`` library.
 
-The file must hold a byte-level BPE tokenizer that splits text before merging, so that a text's ids
-are those of its words one after the other. Each Python worker keeps the ids of the words it has
-seen, and only new words reach the tokenizer.
+The file must hold a BPE tokenizer that splits text before merging, so that a text's ids are those of
+its words one after the other. Each Python worker keeps the ids of the words it has seen, and only new
+words reach the tokenizer. A special token's string in a text becomes that token, as it does in the
+library unless told otherwise.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 from orderlens.llm import spans
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 
 # Words that one worker remembers at most; beyond that it starts anew.
@@ -34,19 +36,38 @@ _BYTE_TEXT = {b: b for b in _PRINTABLE} | {
     b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
-def default_tokenizer() -> str:
+# The same for a BPE of whole words, for words of the characters of _LATIN in lower case.
+_WORD_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
+_LATIN = re.compile(r"[\x21-\x7EÀ-ÖØ-öø-ÿ]*")
+_TEXT_BYTES = {chr(text): byte for byte, text in _BYTE_TEXT.items()}
+
+
+def default_tokenizer(name: str = TOKENIZER_FILE) -> str:
     """The tokenizer file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def _byte_text(text: str) -> str:
+    """``text`` as byte-level BPE writes it in its vocabulary."""
+    return text.encode().decode("latin-1").translate(_BYTE_TEXT)
+
+
+def token_bytes(token: str) -> bytes:
+    """The bytes that a byte-level BPE vocabulary entry stands for."""
+    return bytes(_TEXT_BYTES[character] for character in token)
 
 
 class Encoder:
-    """Encodes runs of texts; remembers the ids of words."""
+    """Encodes runs of texts by byte-level BPE; remembers the ids of words."""
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
+    def _pieces(self, run: spans.Run) -> spans.Spans:
+        return _pieces(run, self.special)
+
     def _forget(self) -> None:
         self.known = np.zeros(0, dtype=np.uint64)
         self.starts = np.zeros(0, dtype=np.int64)
@@ -59,11 +80,11 @@ class Encoder:
         self.slot_length = np.zeros(1 << SLOT_BITS, dtype=np.int32)
 
     def _word_ids(self, word: str) -> list[int]:
-        if not _PLAIN.fullmatch(word):
+        if not _PLAIN.fullmatch(word) or any(special in word for special in self.special):
             return self.tokenizer.encode(word, add_special_tokens=False).ids
         model = self.tokenizer.model
         return [token.id for part in _PRE_TOKENS.findall(word)
-                for token in model.tokenize(part.encode().decode("latin-1").translate(_BYTE_TEXT))]
+                for token in model.tokenize(_byte_text(part))]
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
         found = [self._word_ids(text) for text in texts]
@@ -98,7 +119,7 @@ class Encoder:
         """The ids of all rows of ``run`` in order, and where each row's ids begin and end."""
         if len(self.known) > REMEMBERED_WORDS:
             self._forget()
-        pieces = _pieces(run)
+        pieces = self._pieces(run)
         if not len(pieces.starts):
             return np.zeros(0, dtype=np.int32), np.zeros(run.rows + 1, dtype=np.int64)
         hashes = pieces.hashes()
@@ -116,18 +137,31 @@ class Encoder:
         return self.ids[places], np.concatenate([[0], ends])[pieces.firsts]
 
 
+class WordEncoder(Encoder):
+    """Encodes by a BPE of whole words that drops white space, so that words are looked up alone."""
+
+    def _pieces(self, run: spans.Run) -> spans.Spans:
+        return spans.words(run)
+
+    def _word_ids(self, word: str) -> list[int]:
+        if not _LATIN.fullmatch(word) or any(special in word for special in self.special):
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        return [token.id for part in _WORD_PARTS.findall(word.lower())
+                for token in self.tokenizer.model.tokenize(_byte_text(part))]
+
+
 # Bytes by what they tell about the character that they end or begin: letters, other visible ASCII.
 _LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 _MARK = np.array([0x21 <= b < 0x7F and not chr(b).isalnum() and b != 0x27 for b in range(256)])
 _VISIBLE = np.array([0x21 <= b < 0x7F for b in range(256)])
 
 
-def _pieces(run: spans.Run) -> spans.Spans:
+def _pieces(run: spans.Run, whole: list[str]) -> spans.Spans:
     """Cut texts where the tokenizer's own split surely has a bound.
 
     That is before a space or line feed behind a visible character, behind a line feed between
-    visible characters, and between a letter and a mark other than the apostrophe. Encoding piece by
-    piece therefore changes nothing.
+    visible characters, and between a letter and a mark other than the apostrophe, but never within
+    one of the strings ``whole``. Encoding piece by piece therefore changes nothing.
     """
     data = run.data
     if not len(data):
@@ -142,6 +176,9 @@ def _pieces(run: spans.Run) -> spans.Spans:
     cuts[1:] |= solid[:-1] & (before[1:] == 0x0A) & (_VISIBLE[after[1:]] | (after[1:] == 0xC3))
     inside = np.zeros(len(data), dtype=bool)
     inside[1:] = cuts
+    text = data.tobytes()
+    for found in (match for one in whole for match in re.finditer(re.escape(one.encode()), text)):
+        inside[found.start() + 1:found.end()] = False
     inside[run.bounds[:-1][np.diff(run.bounds) > 0]] = True
     starts = np.flatnonzero(inside)
     return spans.spans_at(run, starts, np.append(starts[1:], len(data)))
@@ -150,10 +187,10 @@ def _pieces(run: spans.Run) -> spans.Spans:
 _encoders: dict[str, Encoder] = {}
 
 
-def encoder(path: str) -> Encoder:
+def encoder(path: str, kind: type[Encoder] = Encoder) -> Encoder:
     """This worker's encoder for the tokenizer file ``path``."""
     if path not in _encoders:
-        _encoders[path] = Encoder(path)
+        _encoders[path] = kind(path)
     return _encoders[path]
 
 

@@ -19,7 +19,6 @@ from orderlens.storage import new_run_folder
 
 def encoded(corpus):
     tokenizer = Tokenizer.from_file(tokens.default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return {doc: tokenizer.encode(text or "", add_special_tokens=False).ids + [tokens.END_ID]
             for doc, text in sorted(corpus.items())}
 
