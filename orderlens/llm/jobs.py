@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.llm import (
     contamination, language_model, licenses, line_chunks, near_duplicates, ordered_packing, packing,
-    quality, repeated_passages, token_lengths, token_table,
+    quality, ranked_search, repeated_passages, token_lengths, token_table,
 )
 from orderlens.sources.tables import read_table
 from orderlens.storage import new_run_folder
@@ -69,3 +69,9 @@ def token_length_report(spark: SparkSession, folder: str) -> DataFrame:
 def ordered_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 4,096 tokens, in stored order."""
     return ordered_packing.pack_in_order(read_table(spark, folder, "documents"))
+
+
+def best_documents_per_item(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.best_documents(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
