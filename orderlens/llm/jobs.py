@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.llm import (
     contamination, language_model, licenses, line_chunks, near_duplicates, ordered_packing, packing,
-    quality, ranked_search, repeated_passages, token_lengths, token_table,
+    quality, ranked_search, repeated_passages,
+    token_alignment, token_lengths, token_table,
 )
 from orderlens.sources.tables import read_table
 from orderlens.storage import new_run_folder
@@ -75,3 +76,8 @@ def best_documents_per_item(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that match each benchmark item best."""
     return ranked_search.best_documents(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def token_alignment_per_document(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a sentence-piece tokenizer cut each document, and their usual links."""
+    return token_alignment.token_alignment(read_table(spark, folder, "documents"))

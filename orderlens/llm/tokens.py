@@ -20,8 +20,6 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 
-# Words that one worker remembers at most; beyond that it starts anew.
-REMEMBERED_WORDS = 2_000_000
 SLOT_BITS = 21
 
 # The split that byte-level BPE makes before merging, for texts of the plain characters below.
@@ -60,13 +58,16 @@ def token_bytes(token: str) -> bytes:
 class Encoder:
     """Encodes runs of texts by byte-level BPE; remembers the ids of words."""
 
+    # Words that one worker remembers at most; beyond that it starts anew.
+    remembered_words = 2_000_000
+
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _pieces(self, run: spans.Run) -> spans.Spans:
-        return _pieces(run, self.special)
+        return pieces_of(run, self.special)
 
     def _forget(self) -> None:
         self.known = np.zeros(0, dtype=np.uint64)
@@ -86,8 +87,11 @@ class Encoder:
         return [token.id for part in _PRE_TOKENS.findall(word)
                 for token in model.tokenize(_byte_text(part))]
 
+    def _ids_of_words(self, words: list[str]) -> list[list[int]]:
+        return [self._word_ids(word) for word in words]
+
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        found = [self._word_ids(text) for text in texts]
+        found = self._ids_of_words(texts)
         lengths = np.fromiter(map(len, found), dtype=np.int32, count=len(found))
         total = int(lengths.sum())
         if self.used + total > len(self.ids):
@@ -117,7 +121,7 @@ class Encoder:
 
     def encode(self, run: spans.Run) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all rows of ``run`` in order, and where each row's ids begin and end."""
-        if len(self.known) > REMEMBERED_WORDS:
+        if len(self.known) > self.remembered_words:
             self._forget()
         pieces = self._pieces(run)
         if not len(pieces.starts):
@@ -156,12 +160,12 @@ _MARK = np.array([0x21 <= b < 0x7F and not chr(b).isalnum() and b != 0x27 for b
 _VISIBLE = np.array([0x21 <= b < 0x7F for b in range(256)])
 
 
-def _pieces(run: spans.Run, whole: list[str]) -> spans.Spans:
+def pieces_of(run: spans.Run, whole: list[str], *, at_marks: bool = True) -> spans.Spans:
     """Cut texts where the tokenizer's own split surely has a bound.
 
     That is before a space or line feed behind a visible character, behind a line feed between
-    visible characters, and between a letter and a mark other than the apostrophe, but never within
-    one of the strings ``whole``. Encoding piece by piece therefore changes nothing.
+    visible characters, and (``at_marks``) between a letter and a mark other than the apostrophe, but
+    never within one of the strings ``whole``. Encoding piece by piece therefore changes nothing.
     """
     data = run.data
     if not len(data):
@@ -172,7 +176,8 @@ def _pieces(run: spans.Run, whole: list[str]) -> spans.Spans:
     letter = _LETTER[before] | accented
     solid = letter | _VISIBLE[before]
     cuts = solid & ((after == 0x20) | (after == 0x0A))
-    cuts |= letter & _MARK[after]
+    if at_marks:
+        cuts |= letter & _MARK[after]
     cuts[1:] |= solid[:-1] & (before[1:] == 0x0A) & (_VISIBLE[after[1:]] | (after[1:] == 0xC3))
     inside = np.zeros(len(data), dtype=bool)
     inside[1:] = cuts
