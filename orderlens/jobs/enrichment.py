@@ -12,6 +12,7 @@ from orderlens.plans import enrich as plan
 from orderlens.plans import losses
 from orderlens.plans.run import run_enrichment
 from orderlens.sources.tables import read_all, read_table
+from orderlens.sources.weather_store import WeatherStore
 from orderlens.storage import new_run_folder, write_and_read
 
 
@@ -26,9 +27,14 @@ def order_seller_geo(spark: SparkSession, folder: str) -> DataFrame:
     return plan.located_totals(tables, plan.zip_dimension(tables.geolocations))
 
 
-def seller_order_context(spark: SparkSession, folder: str) -> DataFrame:
-    """The enrichment job: publishes dimensions, the result and a row audit; returns the result."""
-    run = run_enrichment(spark, read_all(spark, folder), new_run_folder(spark, "enrichment"))
+def seller_order_context(spark: SparkSession, folder: str, weather_store: str | None = None) -> DataFrame:
+    """The enrichment job: publishes dimensions, the result and a row audit; returns the result.
+
+    With ``weather_store`` the weather fetched into that folder is used where the responses have none.
+    """
+    fetched = None if weather_store is None else WeatherStore(spark, weather_store).days()
+    run = run_enrichment(spark, read_all(spark, folder), new_run_folder(spark, "enrichment"),
+                         fetched_weather=fetched)
     return run.result
 
 

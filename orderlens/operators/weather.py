@@ -8,11 +8,14 @@ three parallel daily arrays of equal length. Usable responses unpack to one row
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.geo import grid_cell_centre, valid_coordinates
 
+# Days between two needed days of a cell that one request still spans.
+MAX_REQUEST_GAP = 7
+
 # Shape of the part of a response body that the job reads.
 DAILY_BODY = ("struct<daily: struct<time: array<string>, temperature_2m_mean: array<double>, "
               "precipitation_sum: array<double>>>")
@@ -93,6 +96,19 @@ def newest_per_cell_day(days: DataFrame) -> DataFrame:
     )
 
 
+def oldest_per_cell_day(days: DataFrame) -> DataFrame:
+    """Like ``newest_per_cell_day``, but the first response to a cell and day keeps its value."""
+    first = F.min(F.struct("fetched_at", "request_id", "mean_temp", "precipitation")).alias("_b")
+    return days.groupBy("latitude", "longitude", "obs_date").agg(first).select(
+        "latitude", "longitude", "obs_date", "_b.mean_temp", "_b.precipitation", "_b.request_id")
+
+
+def fill_from_fetched(table: DataFrame, fetched: DataFrame) -> DataFrame:
+    """The cell-day ``table`` plus the ``fetched`` days that it lacks; its own values stay, also nulls."""
+    keys = ["latitude", "longitude", "obs_date"]
+    return table.unionByName(fetched.join(table.select(*keys), keys, "left_anti"))
+
+
 def weather_daily_table(responses: DataFrame) -> DataFrame:
     """Cell-day weather from cached responses, newest response winning; null measures kept."""
     return newest_per_cell_day(unpack_responses(responses))
@@ -170,6 +186,44 @@ def missing_cell_days(needed: DataFrame, held: DataFrame) -> DataFrame:
     )
 
 
+def short_requests(missing: DataFrame, max_gap: int = MAX_REQUEST_GAP) -> DataFrame:
+    """Requests (latitude, longitude, start_date, end_date) that cover ``missing`` cells and their days.
+
+    ``missing`` is the result of ``missing_cell_days``. A cell's days share a request while no more than
+    ``max_gap`` days lie between neighbours, within one calendar quarter, so days far apart do not
+    make the service answer the months between them.
+    """
+    cell = ["latitude", "longitude"]
+    in_order = Window.partitionBy(*cell).orderBy("obs_date")
+    days = missing.select(*cell, F.explode("days").alias("obs_date"))
+    gap = F.date_diff("obs_date", F.lag("obs_date").over(in_order)) > max_gap
+    return (days.withColumn("_new", gap.cast("int"))
+            .withColumn("_span", F.coalesce(F.sum("_new").over(in_order), F.lit(0)))
+            .groupBy(*cell, "_span", F.trunc("obs_date", "quarter").alias("_quarter"))
+            .agg(F.min("obs_date").alias("start_date"), F.max("obs_date").alias("end_date"))
+            .select(*cell, "start_date", "end_date"))
+
+
+def answer_from_archive(requests: DataFrame, archive: DataFrame) -> DataFrame:
+    """``requests`` with ``recorded``: what a service that holds ``archive`` answers to each.
+
+    ``archive`` has one row per cell and day (latitude, longitude, obs_date and the two measures); rows of
+    the same cell and day count once. Days that it lacks are missing from the answer, and a request
+    without any day is not answered.
+    """
+    keys = ["latitude", "longitude", "obs_date"]
+    measures = ["temperature_2m_mean", "precipitation_sum"]
+    held = archive.groupBy(*keys).agg(F.max(F.struct(*measures)).alias("_m")).select(*keys, "_m.*")
+    request = ["latitude", "longitude", "start_date", "end_date"]
+    days = requests.select(*request, F.explode(F.sequence("start_date", "end_date")).alias("obs_date"))
+    found = F.sort_array(F.collect_list(F.struct("obs_date", *measures)))
+    arrays = F.struct(F.col("_d.obs_date").alias("time"), *[F.col(f"_d.{m}").alias(m) for m in measures])
+    body = F.to_json(F.struct(arrays.alias("daily")))
+    answers = days.join(held, keys).groupBy(*request).agg(found.alias("_d")).select(
+        *request, F.array(F.struct(F.lit(200).alias("http_status"), body.alias("body"))).alias("recorded"))
+    return requests.join(answers, request, "left")
+
+
 def coverage_gaps(needs: DataFrame, table: DataFrame, audit: DataFrame,
                   day_col: str = "delivery_date") -> DataFrame:
     """Per needed cell and calendar quarter: how much of the needed weather is missing, and what

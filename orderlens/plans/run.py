@@ -62,13 +62,14 @@ def _row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
 
 def run_enrichment(spark: SparkSession, raw: RawTables, folder: str,
                    options: plan.EnrichOptions = plan.EnrichOptions(),
-                   keep=None, publish: bool = True) -> EnrichmentRun:
+                   keep=None, publish: bool = True,
+                   fetched_weather: DataFrame | None = None) -> EnrichmentRun:
     """Run the enrichment into ``folder``: dimensions, result and row audit, all as parquet.
 
     ``keep`` optionally filters the UTC facts before the lookups (a backfill's day range); the
     inputs are always cleaned whole, so the kept rows equal those of a full run. With
     ``publish=False`` the result is returned as a lazy plan for the caller to load, and no row
-    audit is recorded.
+    audit is recorded. ``fetched_weather`` has cell-days that are used where the responses have none.
     """
     tables = plan.clean_tables(raw)
     orders, orders_obs = _observed(tables.orders, "clean_orders")
@@ -77,6 +78,10 @@ def run_enrichment(spark: SparkSession, raw: RawTables, folder: str,
     geos, geos_obs = _observed(tables.geolocations, "clean_geolocations")
     tables = plan.CleanTables(orders=orders, items=items, customers=customers, geolocations=geos)
 
+    weather_table = plan.weather.weather_daily_table(raw.weather_responses)
+    if fetched_weather is not None:
+        weather_table = plan.weather.fill_from_fetched(weather_table, fetched_weather)
+
     # The three dimensions and the raw row counts are independent jobs; submit them together so
     # their small stages overlap, and let the counts run on while the result is written.
     pool = ThreadPoolExecutor(max_workers=4)
@@ -90,9 +95,7 @@ def run_enrichment(spark: SparkSession, raw: RawTables, folder: str,
                               f"{folder}/zip_dimension")
         calendar = pool.submit(write_and_read, plan.market_calendar(raw, options),
                                f"{folder}/market_calendar")
-        weather_daily = pool.submit(write_and_read,
-                                    plan.weather.weather_daily_table(raw.weather_responses),
-                                    f"{folder}/weather_daily")
+        weather_daily = pool.submit(write_and_read, weather_table, f"{folder}/weather_daily")
         dims = plan.Dimensions(zip_dimension=zip_dim.result(), market_calendar=calendar.result(),
                                weather_daily=weather_daily.result())
         lookups = plan.Dimensions(

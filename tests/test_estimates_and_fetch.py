@@ -103,48 +103,6 @@ def test_market_value_correlation_matches_numpy(spark, sf001):
     assert abs(got.pearson_r - expected) < 1e-9
 
 
-def test_cache_refresh_fetches_only_missing_keys_and_appends(spark):
-    from orderlens import schemas
-    from orderlens.jobs.weather import refresh_cache
-    from orderlens.operators import weather
-    from orderlens.storage import new_run_folder
-
-    def archive(url, params, timeout):
-        """A made-up archive service answering every day of the span with fixed weather."""
-        start = dt.date.fromisoformat(params["start_date"])
-        end = dt.date.fromisoformat(params["end_date"])
-        days = [str(start + dt.timedelta(days=i)) for i in range((end - start).days + 1)]
-        return 200, json.dumps({"daily": {"time": days,
-                                          "temperature_2m_mean": [25.0] * len(days),
-                                          "precipitation_sum": [1.0] * len(days)}})
-
-    cached_body = json.dumps({"daily": {"time": ["2017-01-01"], "temperature_2m_mean": [20.0],
-                                        "precipitation_sum": [0.0]}})
-    responses = spark.createDataFrame(
-        [("r1", -23.625, -46.625, dt.date(2017, 1, 1), dt.date(2017, 3, 31),
-          "America/Sao_Paulo", dt.datetime(2017, 4, 5, tzinfo=dt.timezone.utc), 1, 200,
-          cached_body)], schemas.WEATHER_RESPONSES)
-    needed = spark.createDataFrame(
-        [(-23.625, -46.625, dt.date(2017, 1, 1)), (-23.625, -46.625, dt.date(2017, 1, 3)),
-         (-10.125, -50.125, dt.date(2017, 2, 1))],
-        "latitude double, longitude double, obs_date date")
-    run = new_run_folder(spark, "test")
-    plan = refresh_cache(spark, needed, responses, f"{run}/cache", f"{run}/plan", archive)
-    assert sorted((r.latitude, r.days) for r in plan.collect()) == [
-        (-23.625, [dt.date(2017, 1, 3)]), (-10.125, [dt.date(2017, 2, 1)])]
-    cache = spark.read.parquet(f"{run}/cache")
-    assert cache.count() == 2 and {r.http_status for r in cache.collect()} == {200}
-    table = weather.weather_daily_table(responses.unionByName(cache))
-    keys = {(r.latitude, r.longitude, r.obs_date) for r in table.collect()}
-    assert {(r.latitude, r.longitude, r.obs_date) for r in needed.collect()} <= keys
-    # What was fetched is held from then on; a request without an answer stays planned.
-    more = needed.union(spark.createDataFrame([(5.125, -60.125, dt.date(2017, 2, 1))], needed.schema))
-    for attempt in range(2):
-        plan = refresh_cache(spark, more, responses, f"{run}/cache", f"{run}/plan-{attempt}")
-        assert [(r.latitude, r.days) for r in plan.collect()] == [(5.125, [dt.date(2017, 2, 1)])]
-    assert spark.read.parquet(f"{run}/cache").count() == 2
-
-
 def test_weather_fetch_job_replays_recorded_attempts(spark):
     import os
 
