@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import clean, delivery, estimates, sellers
+from orderlens.operators import clean, delivery, estimates, regression, sellers
 from orderlens.operators import orders as ops
 from orderlens.operators.orders import MONEY
 from orderlens.plans import enrich as plan
@@ -140,3 +140,30 @@ def seller_delivery_distance(spark: SparkSession, folder: str) -> DataFrame:
     return sellers.delivery_distance(
         ops.join_items_orders(tables.items, tables.orders), clean.clean_sellers(raw.shop_sellers),
         clean.first_export_per_customer(raw.shop_customers), ops.zip_centroids(tables.geolocations))
+
+
+def late_delivery_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: late deliveries caused by the seller's late hand-over, and by the carrier."""
+    raw = read_all(spark, folder)
+    orders = clean.clean_orders(raw.shop_orders, ("order_estimated_delivery_date", "order_delivered_carrier_date"))
+    return delivery.late_causes(clean.clean_order_items(raw.order_lines), orders)
+
+
+def delivery_point_per_order(spark: SparkSession, folder: str) -> DataFrame:
+    """One delivery point per delivered order: the address valid at delivery, by prefix or by city."""
+    raw = read_all(spark, folder)
+    return delivery.delivery_points(clean.clean_orders(raw.shop_orders), raw.shop_customers,
+                                    plan.zip_dimension(clean.clean_geolocations(raw.zip_points)))
+
+
+def zip_location_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Zip prefixes whose centre is pulled away by geocoder points abroad, and the orders affected."""
+    tables = plan.clean_tables(read_all(spark, folder))
+    return delivery.centre_shifts(tables.geolocations, tables.customers, tables.orders)
+
+
+def order_value_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How order value moves with the index close, temperature and rain together, within sellers."""
+    result = plan.seller_order_context(read_all(spark, folder))
+    return regression.within_groups(result, "total_order_value", [
+        "market_sentiment_on_purchase_date", "delivery_date_mean_temp", "delivery_date_precipitation_sum"], "seller_id")

@@ -86,13 +86,14 @@ def clean_order_items(lines: DataFrame) -> DataFrame:
 def clean_orders(orders: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Parsed times, required fields, status exactly 'delivered', first valid export per order.
 
-    ``extra`` names raw columns to carry along from the surviving export.
+    ``extra`` names raw columns to carry along from the surviving export; among exports that are alike
+    in all else, the one with the smallest of them, nulls first.
     """
     df = parse_order_times(orders)
     df = drop_missing_required(df, ORDER_REQUIRED)
     df = filter_delivered(df)
     df = keep_first(df, ["order_id"], _asc("exported_at", "order_delivered_customer_date",
-                                           "order_purchase_timestamp", "customer_id"))
+                                           "order_purchase_timestamp", "customer_id", *extra))
     return df.select("order_id", "customer_id", "order_status", "order_purchase_timestamp",
                      "order_delivered_customer_date", "exported_at", *extra)
 

@@ -65,7 +65,8 @@ def order_seller_totals(joined: DataFrame) -> DataFrame:
     )
 
 
-def _exact_mean(col: str) -> Column:
+def exact_mean(col: str) -> Column:
+    """Aggregate: the mean of coordinates, whatever the order in which they are added."""
     return F.sum(F.col(col).cast(DEGREES)).cast("double") / F.count(F.lit(1))
 
 
@@ -80,8 +81,8 @@ def zip_centroids(points: DataFrame, prefix: str = "geolocation_zip_code_prefix"
     concentrates raw points in one task.
     """
     aggs = [
-        _exact_mean(lat).alias("latitude"),
-        _exact_mean(lng).alias("longitude"),
+        exact_mean(lat).alias("latitude"),
+        exact_mean(lng).alias("longitude"),
         F.count(F.lit(1)).alias("n_points"),
     ]
     if with_labels:

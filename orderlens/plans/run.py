@@ -13,7 +13,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import clean
@@ -36,20 +36,6 @@ class EnrichmentRun:
     dimensions: plan.Dimensions
 
 
-def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
-def _rows_seen(obs: Observation, df: DataFrame) -> int:
-    """Rows an observation saw while the result was written; when the optimizer pruned the
-    observed branch (an empty input makes the whole join empty), count the frame instead."""
-    try:
-        return obs.get["rows"]
-    except Exception:  # the observed node did not run, so there is no metric to read
-        return df.count()
-
-
 def _row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
     """Row counts of several frames in one job (one aggregate per frame, unioned)."""
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("name"), "rows")
@@ -72,25 +58,21 @@ def run_enrichment(spark: SparkSession, raw: RawTables, folder: str,
     audit is recorded. ``fetched_weather`` has cell-days that are used where the responses have none.
     """
     tables = plan.clean_tables(raw)
-    orders, orders_obs = _observed(tables.orders, "clean_orders")
-    items, items_obs = _observed(tables.items, "clean_order_items")
-    customers, customers_obs = _observed(tables.customers, "clean_customers")
-    geos, geos_obs = _observed(tables.geolocations, "clean_geolocations")
-    tables = plan.CleanTables(orders=orders, items=items, customers=customers, geolocations=geos)
-
     weather_table = plan.weather.weather_daily_table(raw.weather_responses)
     if fetched_weather is not None:
         weather_table = plan.weather.fill_from_fetched(weather_table, fetched_weather)
 
-    # The three dimensions and the raw row counts are independent jobs; submit them together so
+    # The three dimensions and the row counts are independent jobs; submit them together so
     # their small stages overlap, and let the counts run on while the result is written.
     pool = ThreadPoolExecutor(max_workers=4)
     try:
-        raw_counts = pool.submit(_row_counts, {
+        row_counts = pool.submit(_row_counts, {
             "shop_sellers": raw.shop_sellers, "order_lines": raw.order_lines,
             "shop_orders": raw.shop_orders, "zip_points": raw.zip_points,
             "shop_customers": raw.shop_customers,
-            "clean_sellers": clean.clean_sellers(raw.shop_sellers)}) if publish else None
+            "clean_sellers": clean.clean_sellers(raw.shop_sellers), "clean_order_items": tables.items,
+            "clean_orders": tables.orders, "clean_geolocations": tables.geolocations,
+            "clean_customers": tables.customers}) if publish else None
         zip_dim = pool.submit(write_and_read, plan.zip_dimension(tables.geolocations),
                               f"{folder}/zip_dimension")
         calendar = pool.submit(write_and_read, plan.market_calendar(raw, options),
@@ -113,16 +95,16 @@ def run_enrichment(spark: SparkSession, raw: RawTables, folder: str,
         if not publish:
             return EnrichmentRun(result=result, row_audit=None, dimensions=dims)
         result = write_and_read(result, f"{folder}/result")
-        rows_in = raw_counts.result()
+        counted = row_counts.result()
     finally:
         pool.shutdown(wait=True)
 
     counts = [
-        ("shop_sellers", rows_in["shop_sellers"], rows_in["clean_sellers"]),
-        ("order_lines", rows_in["order_lines"], _rows_seen(items_obs, items)),
-        ("shop_orders", rows_in["shop_orders"], _rows_seen(orders_obs, orders)),
-        ("zip_points", rows_in["zip_points"], _rows_seen(geos_obs, geos)),
-        ("shop_customers", rows_in["shop_customers"], _rows_seen(customers_obs, customers)),
+        ("shop_sellers", counted["shop_sellers"], counted["clean_sellers"]),
+        ("order_lines", counted["order_lines"], counted["clean_order_items"]),
+        ("shop_orders", counted["shop_orders"], counted["clean_orders"]),
+        ("zip_points", counted["zip_points"], counted["clean_geolocations"]),
+        ("shop_customers", counted["shop_customers"], counted["clean_customers"]),
     ]
     for name, n_in, n_out in counts:
         log.info("cleaned %s: %d rows in, %d rows out", name, n_in, n_out)

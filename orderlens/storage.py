@@ -71,12 +71,15 @@ def write_partitioned(df: DataFrame, path: str, columns: tuple[str, ...], *,
 
 
 def write_and_read(df: DataFrame, path: str, *, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` as parquet at ``path`` (replacing it) and return the table read back."""
+    """Write ``df`` as parquet at ``path`` (replacing it) and return the table read back.
+
+    It is read with the columns it was written with, so a table without rows has them too.
+    """
     if partition_by:
         write_partitioned(df, path, partition_by)
     else:
         df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:

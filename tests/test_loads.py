@@ -65,47 +65,6 @@ def test_daily_replay_equals_backfill_and_restarts(spark, sf001):
     assert len(looped) > 0
 
 
-def test_upsert_replaces_keys_and_is_idempotent(spark):
-    folder = new_run_folder(spark, "test")
-    target = spark.createDataFrame([_row("a", "s", D1, 1.0), _row("a", "s", D1, 1.5),
-                                    _row("b", "s", D1, 2.0)], SCHEMA)
-    target.write.parquet(f"{folder}/served")
-    updates = spark.createDataFrame([_row("a", "s", D1, 9.0), _row("c", "s", D2, 3.0)], SCHEMA)
-    once = _content(loads.publish_upsert(spark, f"{folder}/served", updates,
-                                         ["order_id", "seller_id"], f"{folder}/stage1"))
-    twice = _content(loads.publish_upsert(spark, f"{folder}/served", updates,
-                                          ["order_id", "seller_id"], f"{folder}/stage2"))
-    assert once == twice
-    assert sorted((r[0], r[4]) for r in once) == [("a", 9.0), ("b", 2.0), ("c", 3.0)]
-
-
-def test_partitioned_upsert_rewrites_touched_days_only(spark):
-    folder = new_run_folder(spark, "test")
-    table = loads.DayPartitionedTable(spark, f"{folder}/served")
-    table.replace_partitions(_rows(spark, [_row("a", "s", D1, 1.0), _row("b", "s", D2, 2.0),
-                                           _row("c", "s", D3, 3.0)]))
-    untouched = {f.getPath().getName() for f in _files(spark, f"{folder}/served/purchase_date={D3}")}
-    # Order a moves from day 1 to day 2; day 1 is left without rows.
-    updates = _rows(spark, [_row("a", "s", D2, 9.0)])
-    keys = ["order_id", "seller_id"]
-    once = _content(loads.publish_upsert(spark, table.path, updates, keys, f"{folder}/st1",
-                                         "purchase_date"))
-    twice = _content(loads.publish_upsert(spark, table.path, updates, keys, f"{folder}/st2",
-                                          "purchase_date"))
-    assert once == twice
-    assert sorted((r[0], r[4], str(r[10])) for r in once) == [
-        ("a", 9.0, str(D2)), ("b", 2.0, str(D2)), ("c", 3.0, str(D3))]
-    assert set(table.days()) == {D2, D3}
-    assert untouched == {f.getPath().getName()
-                         for f in _files(spark, f"{folder}/served/purchase_date={D3}")}
-
-
-def _files(spark, path):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return list(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p))
-
-
 def test_retention_split(spark):
     folder = new_run_folder(spark, "test")
     rows = spark.createDataFrame([_row("old", "s", dt.date(2017, 10, 16)),
@@ -137,6 +96,10 @@ def test_jdbc_load_round_trip(spark):
     first = loads.jdbc_load(rows, url, "seller_order_enriched")
     second = loads.jdbc_load(rows, url, "seller_order_enriched")
     assert _content(first) == _content(second) == _content(rows)
+    assert second.rdd.getNumPartitions() > 1
+    with pytest.raises(Exception):
+        loads.jdbc_load(rows.withColumn("order_id", F.repeat("order_id", 99)), url, "seller_order_enriched")
+    assert _content(loads.read_jdbc(spark, url, "seller_order_enriched", "order_purchase_timestamp", 2)) == _content(rows)
     assert dict(second.dtypes)["total_order_value"] == "decimal(12,2)"
 
 

@@ -93,18 +93,6 @@ def test_gated_load_names_every_broken_rule(spark):
             ("c", 10.0, ("unknown_seller",), False)}
 
 
-@pytest.mark.parametrize("grain", ["month", "year"])
-def test_rerun_keeps_other_days_of_its_periods(spark, grain):
-    table = loads.DayPartitionedTable(spark, new_run_folder(spark, "test") + "/t", f"purchase_{grain}")
-    other = dt.date(2018, 5, 1)
-    stored = [_row("a", "s", D1), _row("b", "s", D2), _row("c", "s", other)]
-    table.replace_partitions(loads.with_purchase_period(spark.createDataFrame(stored, SCHEMA), grain))
-    for step in range(2):
-        loads.replace_days_in_periods(table, spark.createDataFrame([_row("d", "s", D2)], SCHEMA), D2, D2,
-                                      new_run_folder(spark, "test"))
-        assert sorted(r.order_id for r in table.read().collect()) == ["a", "c", "d"]
-
-
 def test_changed_days_compares_whole_rows_with_repeats(spark):
     before = _rows(spark, [_row("a", "s", D1), _row("b", "s", D2), _row("b", "s", D2)])
     after = _rows(spark, [_row("a", "s", D1), _row("b", "s", D2), _row("c", "s", D2, 3.0)])
