@@ -72,10 +72,19 @@ def test_whole_repeated_runs_go(spark):
     texts = {1: "a\nb\n\nc\nd\ne", 2: "x\nb\n\nc\ny\nd\nz", 3: "b\nc\nd\r\n \r\ne", 4: "q\nd\ne\n\nq\nd\ne\nr\n",
              5: "a\n\n\nb", 6: "\n\n", 7: "f\nf\nf"}
     table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    left = {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(table).collect()}
+    left = {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(table, least_words=0).collect()}
     assert left == texts | {2: "x\ny\nd\nz", 4: "q\n\nr\n", 7: "f"}
 
 
+def test_short_lines_that_meet_by_chance_stay(spark):
+    notice = "\n".join(f"Clause {k}: this notice must stay with every copy" for k in "ab")
+    texts = {1: f"{notice}\ndef f(x):\n    if x:\n        return 1\n    return 0",
+             2: f"def g(y):\n    y += 1\n    while y:\n        return 1\n    return 0\n{notice}", 3: notice[:-6]}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(table, least_words=18).collect()}
+    assert left == texts | {2: texts[2].removesuffix("\n" + notice)}
+
+
 def test_no_repeated_lines_are_left(documents, corpus):
     seen, expected = set(), {}
     for doc, text in sorted(corpus.items()):
@@ -87,7 +96,8 @@ def test_no_repeated_lines_are_left(documents, corpus):
             gone |= set(range(first, last + 1)) if chunk in seen else set()
             seen.add(chunk)
         expected[doc] = "\n".join(line for k, line in enumerate(lines) if k not in gone) if text else text
-    assert {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(documents).collect()} == expected
+    left = line_chunks.remove_repeated_chunks(documents, least_words=0)
+    assert {r.doc_id: r.text for r in left.collect()} == expected
     assert expected != corpus
 
 
