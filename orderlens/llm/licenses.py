@@ -62,10 +62,58 @@ NOTICES = (
             "is hereby granted", "permission use copy modify fee granted"),
     ("Unlicense", "This is free and unencumbered software released into the public domain",
      "unencumbered public domain"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse "
+                "Public License v2.0", "eclipse v2.0"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse "
+                "Public License 2.0", "eclipse 2.0"),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse "
+                "Public License v1.0", "eclipse v1.0"),
 )
 
+# License, its full name and version as titles and short notices give them, and its short names.
+NAMES = (
+    ("Apache-2.0", "Apache License", "2.0", ("Apache-2.0", "Apache 2.0", "Apache2")),
+    ("MIT", "MIT License", "", ("MIT",)),
+    ("GPL-2.0", "GNU General Public License", "2", ("GPLv2", "GPL-2.0", "GPL 2")),
+    ("GPL-3.0", "GNU General Public License", "3", ("GPLv3", "GPL-3.0", "GPL 3")),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1", ("LGPLv2.1", "LGPL-2.1", "LGPL 2.1")),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3", ("LGPLv3", "LGPL-3.0", "LGPL 3")),
+    ("AGPL-3.0", "GNU Affero General Public License", "3", ("AGPLv3", "AGPL-3.0", "AGPL 3")),
+    ("MPL-2.0", "Mozilla Public License", "2.0", ("MPL-2.0", "MPL 2.0", "MPLv2")),
+    ("EPL-1.0", "Eclipse Public License", "1.0", ("EPL-1.0", "EPL 1.0")),
+    ("EPL-2.0", "Eclipse Public License", "2.0", ("EPL-2.0", "EPL 2.0")),
+    ("BSD-2-Clause", "BSD 2-Clause License", "", ("BSD-2-Clause", "BSD 2-Clause")),
+    ("BSD-3-Clause", "BSD 3-Clause License", "", ("BSD-3-Clause", "BSD 3-Clause")),
+    *((f"CC-{kind}-{version}", f"Creative Commons {kind}", version, (f"CC {kind} {version}", f"CC-{kind}-{version}"))
+      for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for version in ("2.0", "3.0", "4.0")),
+)
+
+
+def _short_notices() -> list[tuple[str, str, str]]:
+    """Titles and one-line notices made of the names of licenses, as entries of ``NOTICES``."""
+    found = []
+    for license_id, name, version, short_names in NAMES:
+        titles = [f"{name} version {version}", f"{name} v{version}"] if version else [name]
+        found += [(license_id, title, title.lower().replace(" version", "")) for title in titles]
+        for short in short_names:
+            found += [(license_id, notice, f"{word} {short.lower()}") for notice, word in (
+                (f"License: {short}", "license"), (f"Licensed under {short}", "licensed"),
+                (f"Licensed under the {short} License", "licensed"), (f"Available under {short}", "under"))]
+    return found
+
+# Frames without a magic number or size, since notices are short.
+PARAMETERS = zstandard.ZstdCompressionParameters.from_level(
+    19, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False, min_match=3)
+
 SPDX_TAG = re.compile(r"(?i:SPDX-License-Identifier):\s*(\(*[\w.+-]+\)*(?:\s+(?:AND|OR|WITH)\s+\(*[\w.+-]+\)*)*)")
 
+# A notice with one of these words shortly before it, in the same sentence, states what does not hold.
+NEGATIONS = {"not", "never", "without", "isn", "aren", "wasn", "longer", "neither"}
+NEGATION_REACH = 5
+
+# Blocks of at most so many characters are remembered, so a worker holds a few megabytes of them.
+REMEMBERED_CHARACTERS = 1_000
+
 # Only blocks around a line with one of these words are compared.
 CANDIDATE = r"(?i)licen[cs]|permission|redistribution|public domain|creative commons|\bcc0?\b"
 
@@ -74,7 +122,7 @@ BLOCK_WORDS = 60
 # Words that may be put in between two words of a wrapped notice.
 MOST_BETWEEN = 8
 
-LEAST_SAVING = 0.3
+LEAST_SAVING = 0.25
 MOST_MISSING = 0.4
 
 
@@ -93,14 +141,19 @@ class Match:
     last: int
 
 
-def _saving(data: bytes, notice: zstandard.ZstdCompressor) -> float:
-    return 1 - len(notice.compress(data)) / len(zstandard.ZstdCompressor(level=19).compress(data))
+def _compressor(notice: str = "") -> zstandard.ZstdCompressor:
+    known = zstandard.ZstdCompressionDict(notice.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(compression_params=PARAMETERS, **({"dict_data": known} if notice else {}))
+
+
+_with_notice = functools.lru_cache(maxsize=1_000)(_compressor)
 
 
-@functools.lru_cache(maxsize=1_000)
-def _with_notice(notice: str) -> zstandard.ZstdCompressor:
-    return zstandard.ZstdCompressor(level=19, dict_data=zstandard.ZstdCompressionDict(
-        notice.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+def _saving(text: str, notice: str) -> float:
+    """Share of the compressed bytes, those of an empty frame apart, that knowing the notice saves."""
+    data, alone = text.strip().lower().encode(), _with_notice()
+    frame = len(alone.compress(b""))
+    return 1 - (len(_with_notice(notice).compress(data)) - frame) / (len(alone.compress(data)) - frame)
 
 
 def _aligned(expected: list[str], words: list[str], most_between: int) -> list[difflib.Match]:
@@ -113,34 +166,56 @@ def _aligned(expected: list[str], words: list[str], most_between: int) -> list[d
     return max(parts, key=lambda part: sum(run.size for run in part))
 
 
-@functools.lru_cache(maxsize=10_000)
 def license_of(block: str) -> Match | None:
     """The license that a block of lines states, if any."""
+    return (_remembered if len(block) <= REMEMBERED_CHARACTERS else _license_of)(block)
+
+
+def _negated(words: list[str], sentences: list[int], first: int) -> bool:
+    """Whether the words before ``first``, in its sentence, deny what follows."""
+    before = range(max(0, first - NEGATION_REACH), first)
+    return any(words[k] in NEGATIONS and sentences[k] == sentences[first] for k in before)
+
+
+def _license_of(block: str) -> Match | None:
     lines = block.split("\n")
     placed = [(word, k) for k, line in enumerate(lines) for word in _words(line)]
     words, found = [word for word, _ in placed], []
-    for license_id, notice, telling in NOTICES:
-        if not set(telling.split()) <= set(words):
+    sentences = [k for k, sentence in enumerate(re.split(r"[.!?;:]\s|\n\s*\n", block)) for _ in _words(sentence)]
+    known = set(words)
+    for license_id, notice, telling in _all_notices():
+        if not telling <= known:
             continue
         expected = _words(notice)
         runs = _aligned(expected, words, MOST_BETWEEN if len(lines) > 1 else len(words))
         same = [word for run in runs for word in expected[run.a:run.a + run.size]]
         missing = len(expected) - len(same)
-        if not set(telling.split()) <= set(same) or missing > MOST_MISSING * len(expected):
+        if not telling <= set(same) or missing > MOST_MISSING * len(expected):
+            continue
+        if _negated(words, sentences, runs[0].b):
             continue
         first, last = placed[runs[0].b][1], placed[runs[-1].b + runs[-1].size - 1][1]
-        data = "\n".join(lines[first:last + 1]).strip().encode()
-        saving = _saving(data, _with_notice(notice))
-        if saving >= LEAST_SAVING * min(1.0, len(notice) / len(data)):
+        text = "\n".join(lines[first:last + 1]).strip()
+        saving = _saving(text, notice)
+        if saving >= LEAST_SAVING * min(1.0, len(notice) / len(text)):
             found.append(Match(license_id, saving, missing, first, last))
     return max(found, key=lambda match: match.saving, default=None)
 
 
+_remembered = functools.lru_cache(maxsize=10_000)(_license_of)
+
+
+@functools.cache
+def _all_notices() -> list[tuple[str, str, frozenset[str]]]:
+    return [(license_id, notice, frozenset(telling.split())) for license_id, notice, telling in (
+        *NOTICES, *_short_notices())]
+
+
 def _tagged(line: str, at: int) -> list[Match]:
     """The licenses that SPDX tags in a line name; exceptions to a license are not licenses."""
     named = [license_id.strip("() ") for tag in SPDX_TAG.findall(line)
              for license_id in re.split(r"\s+(?:AND|OR)\s+", re.sub(r"\s+WITH\s+[\w.+-]+", "", tag))]
-    return [Match(name, _saving(line.strip().encode(), _with_notice(f"SPDX-License-Identifier: {name}")), 0, at, at)
+    return [Match(name, _saving(line, f"SPDX-License-Identifier: {name}"), 0, at, at)
             for name in dict.fromkeys(named)]
 
 

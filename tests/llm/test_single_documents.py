@@ -156,3 +156,22 @@ def test_wrapped_notices_and_tags():
     assert [(m.license_id, m.first) for m in licenses.notices_in(tags)] == [
         ("MIT", 0), ("GPL-2.0-only", 1), ("BSD-2-Clause", 1)]
     assert licenses.notices_in("The people at MIT got\na new driving license.\nPermission was granted.") == []
+
+
+def test_titles_short_names_and_denials():
+    texts = {
+        "                                 Apache License\n                           Version 2.0, January 2004\n"
+        "                        http://www.apache.org/licenses/": "Apache-2.0",
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007": "GPL-3.0",
+        "MIT License": "MIT", "License: MIT": "MIT", "License: Apache-2.0": "Apache-2.0", "Licensed under GPLv3": "GPL-3.0",
+        "Available under CC BY 3.0": "CC-BY-3.0", "Licensed under CC BY 3.0.": "CC-BY-3.0",
+        "GNU Lesser General Public License v2.1": "LGPL-2.1", "Eclipse Public License - v 2.0": "EPL-2.0",
+        "Eclipse Public License v2.0": "EPL-2.0", "This is not bad. Released under the MIT License": "MIT",
+        "This code is not released under the MIT License": None, "It was never licensed under GPLv3": None,
+        "My license arrived; MIT wrote to me": None, "the license of a driver": None,
+    }
+    for text, license_id in texts.items():
+        for block in (text, f"import os\n\n{text}\n\nprint(os.name)"):
+            assert [m.license_id for m in licenses.notices_in(block)] == [license_id] * (license_id is not None), block
+    assert licenses.license_of("x " * 2_000_000) is None
+    assert licenses._remembered.cache_info().currsize <= 10_000
