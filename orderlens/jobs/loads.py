@@ -126,15 +126,18 @@ def _early_raw(spark: SparkSession, folder: str, cut: dt.datetime):
 
 
 def upsert_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Load an early cut of the enrichment, then upsert a full run by (order_id, seller_id)."""
+    """Load an early cut of the enrichment, then upsert a full run by (order_id, seller_id).
+
+    The table is partitioned by purchase month.
+    """
     run_folder = new_run_folder(spark, "upsert_by_key")
-    early = loads.with_purchase_day(run_enrichment(
-        spark, _early_raw(spark, folder, UPSERT_CUT), f"{run_folder}/early", publish=False).result)
-    table = CatalogTable(spark, f"{run_folder}/served", early.schema, loads.PARTITION_COLUMN)
+    early = loads.with_purchase_period(run_enrichment(
+        spark, _early_raw(spark, folder, UPSERT_CUT), f"{run_folder}/early", publish=False).result, "month")
+    table = CatalogTable(spark, f"{run_folder}/served", early.schema, "purchase_month")
     table.publish(early, [], "early")
     updates = run_enrichment(spark, read_all(spark, folder), f"{run_folder}/updates").result
-    upsert(table, loads.with_purchase_day(updates), ["order_id", "seller_id"], "updates")
-    return table.read().drop(loads.PARTITION_COLUMN)
+    upsert(table, loads.with_purchase_period(updates, "month"), ["order_id", "seller_id"], "updates")
+    return table.read().drop("purchase_month")
 
 
 def retention_archive(spark: SparkSession, folder: str) -> DataFrame:

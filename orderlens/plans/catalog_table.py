@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from pyspark.sql.types import StructType
 from orderlens.storage import write_partitioned
 from orderlens.streaming.tables import path_exists
 
+# Partitions that a load switches at the same time.
+SWITCHES_AT_ONCE = 8
+
 
 class CatalogTable:
     """The table ``name`` (by default one named after ``path``), partitioned by the date ``column``."""
@@ -68,8 +72,9 @@ class CatalogTable:
         new = " ".join(f"{at(value)} {where(value)}" for value in sorted(filled - held))
         if new:
             self.spark.sql(f"ALTER TABLE {self.name} ADD {new}")
-        for value in sorted(filled & held):
-            self.spark.sql(f"ALTER TABLE {self.name} {at(value)} SET {where(value)}")
+        with ThreadPoolExecutor(SWITCHES_AT_ONCE) as pool:
+            list(pool.map(lambda value: self.spark.sql(f"ALTER TABLE {self.name} {at(value)} SET {where(value)}"),
+                          sorted(filled & held)))
         for value in sorted(({str(value) for value in values} - filled) & held):
             self.spark.sql(f"ALTER TABLE {self.name} DROP {at(value)}")
         self.spark.catalog.refreshTable(self.name)
