@@ -10,7 +10,7 @@ are looked up in the tasks.
 from __future__ import annotations
 
 import hashlib
-import os
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -54,7 +54,7 @@ class Aligner(Encoder):
     def __init__(self, path: str, piece_path: str) -> None:
         super().__init__(path)
         self.tokenizer.encode_special_tokens = True
-        self.special = []
+        self._has_special = re.compile("(?!)").search  # their strings are ordinary text here
         self.pieces = SentencePieceProcessor(model_file=piece_path)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)

@@ -64,6 +64,7 @@ class Encoder:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self._has_special = re.compile("|".join(map(re.escape, self.special)) or "(?!)").search
         self._forget()
 
     def _pieces(self, run: spans.Run) -> spans.Spans:
@@ -81,7 +82,7 @@ class Encoder:
         self.slot_length = np.zeros(1 << SLOT_BITS, dtype=np.int32)
 
     def _word_ids(self, word: str) -> list[int]:
-        if not _PLAIN.fullmatch(word) or any(special in word for special in self.special):
+        if not _PLAIN.fullmatch(word) or self._has_special(word):
             return self.tokenizer.encode(word, add_special_tokens=False).ids
         model = self.tokenizer.model
         return [token.id for part in _PRE_TOKENS.findall(word)
@@ -148,7 +149,7 @@ class WordEncoder(Encoder):
         return spans.words(run)
 
     def _word_ids(self, word: str) -> list[int]:
-        if not _LATIN.fullmatch(word) or any(special in word for special in self.special):
+        if not _LATIN.fullmatch(word) or self._has_special(word):
             return self.tokenizer.encode(word, add_special_tokens=False).ids
         return [token.id for part in _WORD_PARTS.findall(word.lower())
                 for token in self.tokenizer.model.tokenize(_byte_text(part))]
@@ -181,9 +182,12 @@ def pieces_of(run: spans.Run, whole: list[str], *, at_marks: bool = True) -> spa
     cuts[1:] |= solid[:-1] & (before[1:] == 0x0A) & (_VISIBLE[after[1:]] | (after[1:] == 0xC3))
     inside = np.zeros(len(data), dtype=bool)
     inside[1:] = cuts
-    text = data.tobytes()
-    for found in (match for one in whole for match in re.finditer(re.escape(one.encode()), text)):
-        inside[found.start() + 1:found.end()] = False
+    text = data.tobytes() if whole else b""
+    for one in map(str.encode, whole):
+        at = text.find(one)
+        while at >= 0:
+            inside[at + 1:at + len(one)] = False
+            at = text.find(one, at + len(one))
     inside[run.bounds[:-1][np.diff(run.bounds) > 0]] = True
     starts = np.flatnonzero(inside)
     return spans.spans_at(run, starts, np.append(starts[1:], len(data)))
