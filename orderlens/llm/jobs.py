@@ -14,7 +14,7 @@ from orderlens.storage import new_run_folder
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How predictable each document is from all others, by a two-word backoff model."""
+    """How predictable each document is from all others, by a three-word backoff model."""
     return language_model.language_model_scores(read_table(spark, folder, "documents"))
 
 

@@ -1,10 +1,16 @@
-"""Stupid-backoff scores of all documents under counts from all other documents.
-
-The vocabulary holds the most frequent words, and all others are one unknown word, so a pair of
-words is a small exact number. Pairs are spread by hash. Each bucket receives every document's pairs,
-counts them over the corpus, joins the counts back and sums the scores per document; since a bucket
-both counts and scores, pairs are shuffled once. Pairs frequent enough to fill a bucket are counted
-beforehand, and documents score them where they are read.
+"""Stupid-backoff scores of all documents under counts of one, two and three words from all others.
+
+Each word of a text is the middle of one window: the word before it, itself, and the word after it.
+Windows are spread over buckets by the hash of their middle word, so a bucket holds every window around
+its words and with them whole count tables: of these words, of the pairs that begin or end with them, and
+of the triples around them. The bucket joins the tables to the documents' windows and sums the scores per
+document. The last word of a window is scored there when its triple or pair is known; when its pair is not,
+it is scored in its own bucket, where its single count is.
+
+A word with more windows than a task should hold is frequent. Its windows are sent twice, by the pair
+before and by the pair after, and each copy gives its half of the score. Frequent pairs are spread by
+triple, and frequent triples are scored where they are read. The counts of frequent n-grams are taken
+beforehand and given to all tasks.
 """
 
 from __future__ import annotations
@@ -13,206 +19,276 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm import spans
-from orderlens.storage import new_run_folder, write_and_read
 
-VOCABULARY = 1 << 18
 BACKOFF = 0.4
 
-# A pair is frequent from this share of all pairs on, so there are at most twice as many.
-FREQUENT_SHARE = 1 / 2000
+# An n-gram with this many windows is frequent. At most three are so per this many words of the corpus.
+FREQUENT = 500_000
 
+# Windows per bucket, and the least number of buckets.
+BUCKET_WINDOWS = 1_500_000
 BUCKETS = 64
-BUCKET_PAIRS = 3_000_000
 
-_PAIR_BYTES = 5
+# Words are told apart by hashes of this many bytes. Two marks stand before and one after each text.
+_WORD_BYTES = 6
+_START, _END = np.uint64(1), np.uint64(2)
+
+_BOTH, _BEFORE, _AFTER = range(3)
+
+
+def _pair(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    return spans.mix(one * np.uint64(0x9E3779B97F4A7C15) + two)
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """Word hashes in order, and the count of each word by its number; number 0 is the unknown word."""
+class Windows:
+    """Three neighbouring words each, by hash, and the keys of the n-grams in them."""
+
+    before: np.ndarray
+    word: np.ndarray
+    after: np.ndarray
+
+    @property
+    def pair_before(self) -> np.ndarray:
+        return _pair(self.before, self.word)
+
+    @property
+    def pair_after(self) -> np.ndarray:
+        return _pair(self.word, self.after)
 
-    hashes: np.ndarray
+    @property
+    def triple(self) -> np.ndarray:
+        return _pair(self.pair_before, self.after)
+
+    def at(self, which: np.ndarray) -> Windows:
+        return Windows(self.before[which], self.word[which], self.after[which])
+
+
+def windows(run: spans.Run) -> tuple[Windows, np.ndarray, np.ndarray]:
+    """The windows of a run, the row of each, and the number of words per row."""
+    words = spans.words(run)
+    hashes = words.hashes(lower=True) >> np.uint64(64 - 8 * _WORD_BYTES)
+    full = np.flatnonzero(words.counts)
+    firsts, lasts = words.firsts[full], words.firsts[full + 1] - 1
+    before, after = np.roll(hashes, 1), np.roll(hashes, -1)
+    before[firsts], after[lasts] = _START, _END
+    marks = np.full(len(full), _START)
+    return (Windows(np.concatenate([before, marks]), np.concatenate([hashes, marks]),
+                    np.concatenate([after, hashes[firsts]])),
+            np.concatenate([words.rows, full]), words.counts)
+
+
+@dataclass(frozen=True)
+class Frequent:
+    """Frequent n-grams in order of their keys, with their counts."""
+
+    keys: np.ndarray
     counts: np.ndarray
 
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.zeros(len(hashes), dtype=np.uint64)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at + 1, 0).astype(np.uint64)
-
-    def pairs(self, run: spans.Run) -> tuple[spans.Spans, np.ndarray, np.ndarray, np.ndarray]:
-        """Words, their numbers, and the pair that begins at each given word."""
-        words = spans.words(run)
-        numbers = self.numbers(words.hashes(lower=True))
-        at = np.flatnonzero(words.rows[1:] == words.rows[:-1])
-        return words, numbers, at, numbers[at] * np.uint64(len(self.counts)) + numbers[at + 1]
-
-    def scores(self, pairs: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
-        """Log score of each pair's second word, given how often the pair occurs elsewhere."""
-        first, second = np.divmod(pairs, np.uint64(len(self.counts)))
-        logs = np.log(np.maximum(self.counts, 1))
-        found = np.log(np.maximum(elsewhere, 1)) - logs[first]
-        return np.where(elsewhere > 0, found, np.log(BACKOFF) + logs[second] - np.log(self.counts.sum()))
-
-
-def _tally(values: Callable[[spans.Run], np.ndarray], least_share: float = 0.0) -> Callable:
-    """A task that counts values batch by batch; rarer ones than ``least_share`` are left out."""
+    @classmethod
+    def of(cls, rows: pd.DataFrame) -> Frequent:
+        keys = rows["key"].to_numpy().astype(np.int64).view(np.uint64)
+        order = np.argsort(keys)
+        return cls(keys[order], rows["n"].to_numpy().astype(np.int64)[order])
+
+    def count(self, keys: np.ndarray) -> np.ndarray:
+        """The count of each frequent n-gram, and 0 for others."""
+        if not len(self.keys):
+            return np.zeros(len(keys), dtype=np.int64)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.counts[at], 0)
+
+
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = [spans.words(run).counts for run in spans.runs(batch["text"])]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([int(sum(n.sum() for n in counts))]), pa.array([int(sum((n > 0).sum() for n in counts))])],
+            names=["words", "texts"])
+
+
+def _tally(least_share: float, among: Frequent | None = None) -> Callable:
+    """A task that counts the n-grams of each run: those ``among``, or of that share of its windows."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(values(run), return_counts=True) for run in spans.runs(batch["text"])]
-            if not found:
-                continue
-            keys, which = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-            counts = np.bincount(which, np.concatenate([n for _, n in found]), len(keys)).astype(np.int64)
-            enough = counts >= least_share * counts.sum()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[enough].view(np.int64)), pa.array(counts[enough])], names=["value", "n"])
+            for run in spans.runs(batch["text"]):
+                found = windows(run)[0]
+                for keys in (found.word, found.pair_before, found.triple):
+                    if among:
+                        keys = keys[among.count(keys) > 0]
+                    values, n = np.unique(keys, return_counts=True)
+                    enough = n >= least_share * len(found.word)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(values[enough].view(np.int64)), pa.array(n[enough])], names=["key", "n"])
 
     return count
 
 
-def learn_vocabulary(texts: DataFrame, folder: str, size: int = VOCABULARY) -> Vocabulary:
-    """Count all words and keep those frequent enough that at most ``size`` remain."""
-    counted = write_and_read(
-        texts.mapInArrow(_tally(lambda run: spans.words(run).hashes(lower=True)), "value long, n long")
-        .groupBy("value").agg(F.sum("n").alias("n")), f"{folder}/words")
-    total = counted.agg(F.sum("n")).first()[0] or 0
-    frequent = (counted.groupBy("n").agg(F.count("*").alias("words"))
-                .withColumn("so_far", F.sum("words").over(Window.orderBy(F.desc("n"))))
-                .where(F.col("so_far") <= size).agg(F.min("n")).first()[0])
-    rows = counted.where(F.col("n") >= frequent).toPandas() if frequent else None
-    if rows is None:
-        return Vocabulary(np.zeros(0, dtype=np.uint64), np.array([total]))
-    hashes = rows["value"].to_numpy().astype(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    counts = rows["n"].to_numpy()[order]
-    return Vocabulary(hashes[order], np.concatenate([[total - counts.sum()], counts]))
-
-
-def count_frequent_pairs(texts: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of at least ``FREQUENT_SHARE`` of all pairs, and some others, with their exact counts.
-
-    Such a pair has half that share at least in batches that hold half of its occurrences, so the
-    batches' own frequent pairs, added up, name them all.
-    """
-    least = FREQUENT_SHARE / 2
-    total = int(vocabulary.counts.sum())
-    named = (texts.mapInArrow(_tally(lambda run: vocabulary.pairs(run)[3], least), "value long, n long")
-             .groupBy("value").agg(F.sum("n").alias("n")).where(F.col("n") >= least * total).toPandas())
-    pairs = np.sort(named["value"].to_numpy().astype(np.int64).view(np.uint64))
-    if not len(pairs):
-        return pairs, np.zeros(0, dtype=np.int64)
+def count_frequent(texts: DataFrame, n_windows: int, least: int) -> Frequent:
+    """All words, pairs and triples with at least ``least`` of the ``n_windows`` windows, counted exactly.
 
-    def frequent(run: spans.Run) -> np.ndarray:
-        found = vocabulary.pairs(run)[3]
-        return found[np.isin(found, pairs)]
+    Such an n-gram has half its share of the corpus at least in runs that hold half of its
+    occurrences, so the runs' own frequent n-grams, added up, name them all.
+    """
+    def summed(task: Callable, fewest: float) -> Frequent:
+        return Frequent.of(texts.mapInArrow(task, "key long, n long").groupBy("key")
+                           .agg(F.sum("n").alias("n")).where(F.col("n") >= fewest).toPandas())
 
-    exact = (texts.mapInArrow(_tally(frequent), "value long, n long")
-             .groupBy("value").agg(F.sum("n").alias("n")).toPandas())
-    order = np.argsort(exact["value"].to_numpy())
-    return exact["value"].to_numpy()[order].astype(np.uint64), exact["n"].to_numpy()[order]
+    if n_windows < least:
+        return Frequent(np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    return summed(_tally(0, summed(_tally(least / n_windows / 2), least / 2)), least)
 
 
-def _spread(vocabulary: Vocabulary, frequent: tuple[np.ndarray, np.ndarray], buckets: int) -> Callable:
-    """A task that scores what it can and deals the other pairs to buckets.
+def _scores(found: Windows, part: int, n: np.ndarray, own_before: np.ndarray, own_after: np.ndarray,
+            total: Callable[[np.ndarray], np.ndarray], n_words: int) -> np.ndarray:
+    """What windows add to their documents' scores, given the corpus count ``total`` of n-gram keys.
 
-    Each row holds, for one bucket, the documents of a run with the number of their pairs there, and
-    all those pairs with their occurrences per document.
+    A window occurs ``n`` times in its document, its pairs ``own_before`` and ``own_after`` times.
+    """
+    word, elsewhere = total(found.word), total(found.triple) - n
+    ends = found.after == _END
+    known = (elsewhere > 0) & ~ends
+    score = np.zeros(len(n))
+    if part != _AFTER:
+        pair = total(found.pair_before)
+        alone = (pair == own_before) & (found.word != _START)
+        score[alone] += 2 * np.log(BACKOFF) + np.log(word[alone] / n_words)
+        score[known] -= np.log(pair[known])
+    if part != _BEFORE:
+        pair = total(found.pair_after) - own_after
+        score[known] += np.log(elsewhere[known])
+        backed = ~known & ~ends & (pair > 0)
+        score[backed] += np.log(BACKOFF) + np.log(pair[backed] / word[backed])
+    return n * score
+
+
+def _own_counts(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each key occurs in its row, and the first place of each key in each row."""
+    _, first, which, n = np.unique(spans.mix(keys + rows.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)),
+                                   return_index=True, return_inverse=True, return_counts=True)
+    return n[which], first
+
+
+def _packed(values: np.ndarray) -> bytes:
+    return values.view(np.uint8).reshape(-1, 8)[:, :_WORD_BYTES].tobytes()
+
+
+def _unpacked(parts: pa.Array) -> np.ndarray:
+    data = np.frombuffer(b"".join(parts.to_pylist()), dtype=np.uint8).reshape(-1, _WORD_BYTES)
+    values = np.zeros((len(data), 8), dtype=np.uint8)
+    values[:, :_WORD_BYTES] = data
+    return values.view(np.uint64).ravel()
+
+
+_DEALT = pa.schema([
+    ("bucket", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())),
+    ("words", pa.list_(pa.int64())), ("scores", pa.list_(pa.float64())), ("windows", pa.list_(pa.binary())),
+    ("counts", pa.list_(pa.binary()))])
+_DEALT_COLUMNS = ("bucket long, doc_ids array<long>, sizes array<int>, words array<long>, scores array<double>, "
+                  "windows array<binary>, counts array<binary>")
+
+
+def _deal(frequent: Frequent, n_words: int, buckets: int) -> Callable:
+    """A task that scores frequent triples and deals all other windows to the buckets of their words.
+
+    A row holds, for one bucket, documents with the number of their windows there, and those windows'
+    words and counts. One more row per run holds its documents' numbers of words and scores so far.
     """
-    known, totals = frequent
-
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = 0
         for batch in batches:
             for run in spans.runs(batch["text"]):
-                words, numbers, at, pairs = vocabulary.pairs(run)
-                keys, n = np.unique((words.rows[at].astype(np.uint64) << np.uint64(8 * _PAIR_BYTES)) | pairs,
-                                    return_counts=True)
-                rows = (keys >> np.uint64(8 * _PAIR_BYTES)).astype(np.int64)
-                pairs = keys & np.uint64((1 << 8 * _PAIR_BYTES) - 1)
-                score = np.zeros(run.rows)
-                full = np.flatnonzero(words.counts)
-                share = np.maximum(vocabulary.counts, 1) / max(vocabulary.counts.sum(), 1)
-                score[full] = np.log(share[numbers[words.firsts[full]]])
-                if len(known):
-                    place = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
-                    hit = known[place] == pairs
-                    own = n[hit] * vocabulary.scores(pairs[hit], totals[place[hit]] - n[hit])
-                    score += np.bincount(rows[hit], own, run.rows)
-                    rows, pairs, n = rows[~hit], pairs[~hit], n[~hit]
-                bucket = (spans.mix(pairs) % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                rows, pairs, n = rows[order], pairs[order], n[order].astype(np.uint32)
-                edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
                 ids = batch["doc_id"].slice(run.first, run.rows).to_numpy(zero_copy_only=False)
-                data = pairs.view(np.uint8).reshape(-1, 8)[:, :_PAIR_BYTES]
+                found, rows, words = windows(run)
+                n, first = _own_counts(found.triple, rows)
+                counts = [x[first] for x in (n, _own_counts(found.pair_before, rows)[0],
+                                             _own_counts(found.pair_after, rows)[0])]
+                found, rows = found.at(first), rows[first]
+                here = frequent.count(found.triple) > 0
+                score = np.bincount(rows[here], _scores(
+                    found.at(here), _BOTH, *(x[here] for x in counts), frequent.count, n_words), run.rows)
                 turn += 1
-                out = [(turn % buckets, ids, np.zeros(run.rows, np.int32), score, words.counts, b"", b"")]
-                for b in np.flatnonzero(np.diff(edges)).tolist():
-                    part = slice(edges[b], edges[b + 1])
-                    docs, sizes = np.unique(rows[part], return_counts=True)
-                    out.append((b, ids[docs], sizes.astype(np.int32), None, None, data[part].tobytes(),
-                                n[part].tobytes()))
+                out = [(turn % buckets * 3, ids, np.zeros(run.rows, np.int32), words, score, None, None)]
+
+                spread = frequent.count(found.word) > 0
+                for part, some, pair in ((_BOTH, ~spread, found.word), (_BEFORE, spread, found.pair_before),
+                                         (_AFTER, spread & (found.after != _END), found.pair_after)):
+                    which = np.flatnonzero(some & ~here)
+                    key = pair[which]
+                    if part != _BOTH:
+                        key = np.where(frequent.count(key) > 0, found.triple[which], key)
+                    bucket = (spans.mix(key) % np.uint64(buckets)).astype(np.int64)
+                    order = np.lexsort((rows[which], bucket))
+                    which, edges = which[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
+                    for b in np.flatnonzero(np.diff(edges)).tolist():
+                        own = which[edges[b]:edges[b + 1]]
+                        docs, sizes = np.unique(rows[own], return_counts=True)
+                        out.append((b * 3 + part, ids[docs], sizes.astype(np.int32), None, None,
+                                    [_packed(x[own]) for x in (found.before, found.word, found.after)],
+                                    [x[own].astype(np.uint32).tobytes() for x in counts]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(column, kind) for column, kind in zip(zip(*out), (
-                        pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.float64()),
-                        pa.list_(pa.int64()), pa.binary(), pa.binary()))],
-                    names=["bucket", "doc_ids", "sizes", "scores", "words", "pairs", "n"])
+                    [pa.array(column, field.type) for column, field in zip(zip(*out), _DEALT)], schema=_DEALT)
 
     return deal
 
 
-def _score_bucket(vocabulary: Vocabulary) -> Callable[[pa.Table], pa.Table]:
+def _score_bucket(frequent: Frequent, n_words: int) -> Callable[[pa.Table], pa.Table]:
+    """Count the n-grams of a bucket, join the counts to its windows and sum per document."""
     def score(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
-        done = group.filter(group["scores"].is_valid())
-        open_ = group.filter(group["scores"].is_null())
-        data = np.frombuffer(b"".join(open_["pairs"].to_pylist()), dtype=np.uint8)
-        pairs = np.zeros((len(data) // _PAIR_BYTES, 8), dtype=np.uint8)
-        pairs[:, :_PAIR_BYTES] = data.reshape(-1, _PAIR_BYTES)
-        pairs = pairs.view(np.uint64).ravel()
-        n = np.frombuffer(b"".join(open_["n"].to_pylist()), dtype=np.uint32).astype(np.int64)
-        ids, sizes = (open_[name].combine_chunks().flatten().to_numpy() for name in ("doc_ids", "sizes"))
-        values, which = np.unique(pairs, return_inverse=True)
-        totals = np.bincount(which, n, len(values)).astype(np.int64)
-        scores = n * vocabulary.scores(pairs, totals[which] - n)
-        sums = np.add.reduceat(scores, np.cumsum(sizes) - sizes) if len(scores) else scores
+        part = group["bucket"][0].as_py() % 3
+        done, open_ = group.filter(group["words"].is_valid()), group.filter(group["words"].is_null())
+        flat = {name: table[name].combine_chunks().flatten() for table, names in (
+            (done, ("words", "scores")), (open_, ("sizes", "windows", "counts"))) for name in names}
+        found = Windows(*(_unpacked(flat["windows"][k::3]) for k in range(3)))
+        counts = [np.frombuffer(b"".join(flat["counts"][k::3].to_pylist()), np.uint32).astype(np.int64)
+                  for k in range(3)]
+
+        def total(keys: np.ndarray) -> np.ndarray:
+            values, which = np.unique(keys, return_inverse=True)
+            table = np.bincount(which, counts[0], len(values)).astype(np.int64)
+            everywhere = frequent.count(values)
+            return np.where(everywhere > 0, everywhere, table)[which]
+
+        sums = _scores(found, part, *counts, total, n_words)
+        sizes = flat["sizes"].to_numpy()
+        if len(sums):
+            sums = np.add.reduceat(sums, np.cumsum(sizes) - sizes)
+        ids = [table["doc_ids"].combine_chunks().flatten().to_numpy() for table in (done, open_)]
         return pa.table({
-            "doc_id": np.concatenate([done["doc_ids"].combine_chunks().flatten().to_numpy(), ids]),
-            "n_words": np.concatenate([done["words"].combine_chunks().flatten().to_numpy(),
-                                       np.zeros(len(ids), dtype=np.int64)]),
-            "log_score": np.concatenate([done["scores"].combine_chunks().flatten().to_numpy(), sums]),
-        })
+            "doc_id": np.concatenate(ids),
+            "n_words": np.concatenate([flat["words"].to_numpy(), np.zeros(len(sums), dtype=np.int64)]),
+            "log_score": np.concatenate([flat["scores"].to_numpy(), sums])})
 
     return score
 
 
-def language_model_scores(documents: DataFrame, *, vocabulary_size: int = VOCABULARY) -> DataFrame:
-    """Score every document with a two-word stupid-backoff model counted over all documents.
+def language_model_scores(documents: DataFrame, *, frequent_windows: int = FREQUENT,
+                          bucket_windows: int = BUCKET_WINDOWS) -> DataFrame:
+    """Score every document with a three-word stupid-backoff model counted over all documents.
+
+    Words are longest pieces without ASCII white space, A-Z lower-cased; every word of the corpus is
+    counted. Two start marks precede each text. Word c after words a and b scores count(abc) / count(ab),
+    with abc counted in the other documents; if none has it, 0.4 * count(bc) / count(b), with bc counted
+    there; if none has that either, 0.16 * count(c) / count(all words). Returns doc_id, n_words, log_score
+    (sum of natural logarithms) and mean_log_score. A null or wordless text has 0 words, score 0 and a
+    null mean. Repeated documents count each. ``doc_id`` must be unique; other columns are ignored.
 
-    Words are longest pieces without ASCII white space, A-Z lower-cased; those outside the vocabulary
-    are one unknown word. A word scores count(pair) / count(word before), with the pair counted in the
-    other documents; if none has it, 0.4 * count(word) / count(all words), which is also how a first
-    word scores, without the factor. Returns doc_id, n_words, log_score (sum of natural logarithms) and
-    mean_log_score. A null or wordless text has 0 words, score 0 and a null mean. Repeated documents
-    count each. ``doc_id`` must be unique; other columns are ignored.
+    ``frequent_windows`` and ``bucket_windows`` set how work is spread and do not change results.
     """
-    folder = new_run_folder(documents.sparkSession, "language_model")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    vocabulary = learn_vocabulary(texts.select("text"), folder, vocabulary_size)
-    frequent = count_frequent_pairs(texts.select("text"), vocabulary)
-    buckets = max(BUCKETS, int(vocabulary.counts.sum()) // BUCKET_PAIRS)
-    dealt = texts.mapInArrow(
-        _spread(vocabulary, frequent, buckets),
-        "bucket int, doc_ids array<long>, sizes array<int>, scores array<double>, words array<long>, "
-        "pairs binary, n binary")
-    parts = dealt.groupBy("bucket").applyInArrow(
-        _score_bucket(vocabulary), "doc_id long, n_words long, log_score double")
+    n_words, n_texts = (n or 0 for n in texts.select("text").mapInArrow(_sizes, "words long, texts long")
+                        .agg(F.sum("words"), F.sum("texts")).first())
+    frequent = count_frequent(texts.select("text"), n_words + n_texts, frequent_windows)
+    buckets = max(BUCKETS, n_words // bucket_windows)
+    parts = (texts.mapInArrow(_deal(frequent, n_words, buckets), _DEALT_COLUMNS).groupBy("bucket")
+             .applyInArrow(_score_bucket(frequent, n_words), "doc_id long, n_words long, log_score double"))
     return (parts.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"),
                                         F.sum("log_score").alias("log_score"))
             .withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))))

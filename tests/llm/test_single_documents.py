@@ -7,6 +7,7 @@ from collections import Counter
 
 import brute_force
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -103,23 +104,48 @@ def test_trees_obey_monotonic_constraints():
         assert (np.diff(trees.log_odds(np.stack([grid, np.full(200, other)], axis=1))) <= 1e-9).all()
 
 
-def test_scores_match_a_plain_model(documents, corpus, no_documents):
-    own = {doc: brute_force.words(text) for doc, text in corpus.items()}
-    single = Counter(w for words in own.values() for w in words)
-    pairs = Counter(p for words in own.values() for p in zip(words, words[1:]))
-    total = sum(single.values())
-    for row in language_model.language_model_scores(documents).collect():
-        words = own[row.doc_id]
-        here = Counter(zip(words, words[1:]))
-        score = math.log(single[words[0]] / total) if words else 0.0
-        for (a, b), n in here.items():
-            others = pairs[a, b] - n
-            score += n * math.log(others / single[a] if others else 0.4 * single[b] / total)
-        assert row.n_words == len(words) and math.isclose(row.log_score, score, abs_tol=1e-6)
-        assert (row.mean_log_score is None) == (not words)
+def plain_scores(corpus):
+    """doc_id -> (number of words, log score) by a three-word backoff model held in plain counters."""
+    own = {doc: ["<s>", "<s>", *words] if (words := brute_force.words(text)) else []
+           for doc, text in corpus.items()}
+    counts = Counter(tuple(words[i:i + n]) for words in own.values() for n in (1, 2, 3)
+                     for i in range(len(words) - n + 1))
+    texts = sum(bool(words) for words in own.values())
+    total = sum(map(len, own.values())) - 2 * texts
+    counts["<s>",] = texts
+    for doc, words in own.items():
+        here = Counter(tuple(words[i:i + n]) for n in (2, 3) for i in range(len(words) - n + 1))
+        score = 0.0
+        for a, b, c in zip(words, words[1:], words[2:]):
+            if counts[a, b, c] > here[a, b, c]:
+                score += math.log((counts[a, b, c] - here[a, b, c]) / counts[a, b])
+            elif counts[b, c] > here[b, c]:
+                score += math.log(0.4 * (counts[b, c] - here[b, c]) / counts[b,])
+            else:
+                score += math.log(0.16 * counts[c,] / total)
+        yield doc, (max(len(words) - 2, 0), score)
+
+
+@pytest.mark.parametrize("frequent", [3, 40, 1_000_000])
+def test_scores_match_a_plain_model(documents, corpus, no_documents, frequent):
+    expected = dict(plain_scores(corpus))
+    rows = language_model.language_model_scores(documents, frequent_windows=frequent, bucket_windows=100).collect()
+    assert len(rows) == len(expected)
+    for row in rows:
+        n_words, score = expected[row.doc_id]
+        assert row.n_words == n_words and math.isclose(row.log_score, score, abs_tol=1e-6)
+        assert (row.mean_log_score is None) == (not n_words)
     assert language_model.language_model_scores(no_documents).count() == 0
 
 
+def test_unseen_words_score_below_ordinary_text(spark, corpus):
+    gibberish = " ".join(f"unseen{i}" for i in range(300_000))  # made up: no word occurs twice
+    texts = [*corpus.items(), (1000, gibberish), (1001, "other0 other1 other2 other3 other4")]
+    rows = {r.doc_id: r.mean_log_score for r in language_model.language_model_scores(
+        spark.createDataFrame(texts, "doc_id long, text string")).collect() if r.n_words > 3}
+    assert max(rows.pop(1000), rows.pop(1001)) < min(rows.values())
+
+
 def test_license_notices(spark):
     texts = {1: "intro\nLicensed under the Apache License, Version 2.0.\nReleased under the MIT License", 2: None,
              3: "Under the GNU General Public License version 2 only", 4: "My driving license is new.", 5: "",
