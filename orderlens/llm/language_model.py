@@ -11,6 +11,8 @@ A word with more windows than a task should hold is frequent. Its windows are se
 before and by the pair after, and each copy gives its half of the score. Frequent pairs are spread by
 triple, and frequent triples are scored where they are read. The counts of frequent n-grams are taken
 beforehand and given to all tasks.
+
+Between tasks, common words travel as two-byte codes and all others as their hashes.
 """
 
 from __future__ import annotations
@@ -41,6 +43,10 @@ _START, _END = np.uint64(1), np.uint64(2)
 
 _BOTH, _BEFORE, _AFTER = range(3)
 
+# Words with a code at most, and the places where codes are looked up.
+CODES = 65_000
+_PLACES = np.uint64(1 << 18)
+
 
 def _pair(one: np.ndarray, two: np.ndarray) -> np.ndarray:
     return spans.mix(one * np.uint64(0x9E3779B97F4A7C15) + two)
@@ -105,12 +111,49 @@ class Frequent:
         return np.where(self.keys[at] == keys, self.counts[at], 0)
 
 
-def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class Codes:
+    """Two-byte codes of common words. Code 0 stands for any other word, whose hash follows separately."""
+
+    def __init__(self, rarest_first: np.ndarray) -> None:
+        self.words = np.concatenate([np.zeros(1, np.uint64), rarest_first])
+        self.places = np.zeros(int(_PLACES), dtype=np.uint16)
+        self.places[self.words % _PLACES] = np.arange(len(self.words))
+
+    def pack(self, values: np.ndarray) -> list[bytes]:
+        codes = self.places[values % _PLACES]
+        codes[self.words[codes] != values] = 0
+        rest = values[codes == 0].view(np.uint8).reshape(-1, 8)[:, :_WORD_BYTES]
+        return [codes.tobytes(), rest.tobytes()]
+
+    def unpack(self, codes: pa.Array, rest: pa.Array) -> np.ndarray:
+        code = np.frombuffer(b"".join(codes.to_pylist()), dtype=np.uint16)
+        data = np.frombuffer(b"".join(rest.to_pylist()), dtype=np.uint8).reshape(-1, _WORD_BYTES)
+        others = np.zeros((len(data), 8), dtype=np.uint8)
+        others[:, :_WORD_BYTES] = data
+        values = self.words[code]
+        values[code == 0] = others.view(np.uint64).ravel()
+        return values
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words that a run repeats, with their counts; the start mark's is that of texts, and 0's of all words."""
     for batch in batches:
-        counts = [spans.words(run).counts for run in spans.runs(batch["text"])]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([int(sum(n.sum() for n in counts))]), pa.array([int(sum((n > 0).sum() for n in counts))])],
-            names=["words", "texts"])
+        for run in spans.runs(batch["text"]):
+            found, _, words = windows(run)
+            values, n = np.unique(found.word, return_counts=True)
+            some = (n > 1) | (values == _START)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(values[some], np.uint64(0)).view(np.int64)),
+                 pa.array(np.append(n[some], words.sum()))], names=["key", "n"])
+
+
+def survey(texts: DataFrame) -> tuple[int, int, Codes]:
+    """The number of all words, that of texts with words, and codes for common words."""
+    rows = (texts.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+            .orderBy(F.col("key").isin(0, int(_START)).desc(), F.desc("n"), "key").limit(CODES).toPandas())
+    counts = dict(zip(rows["key"][:2].tolist(), rows["n"][:2].tolist()))
+    common = rows["key"].to_numpy().astype(np.int64).view(np.uint64)[::-1]
+    return counts.get(0, 0), counts.get(int(_START), 0), Codes(np.append(common[common > _END], [_START, _END]))
 
 
 def _tally(least_share: float, among: Frequent | None = None) -> Callable:
@@ -175,17 +218,6 @@ def _own_counts(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndar
     return n[which], first
 
 
-def _packed(values: np.ndarray) -> bytes:
-    return values.view(np.uint8).reshape(-1, 8)[:, :_WORD_BYTES].tobytes()
-
-
-def _unpacked(parts: pa.Array) -> np.ndarray:
-    data = np.frombuffer(b"".join(parts.to_pylist()), dtype=np.uint8).reshape(-1, _WORD_BYTES)
-    values = np.zeros((len(data), 8), dtype=np.uint8)
-    values[:, :_WORD_BYTES] = data
-    return values.view(np.uint64).ravel()
-
-
 _DEALT = pa.schema([
     ("bucket", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())),
     ("words", pa.list_(pa.int64())), ("scores", pa.list_(pa.float64())), ("windows", pa.list_(pa.binary())),
@@ -194,7 +226,7 @@ _DEALT_COLUMNS = ("bucket long, doc_ids array<long>, sizes array<int>, words arr
                   "windows array<binary>, counts array<binary>")
 
 
-def _deal(frequent: Frequent, n_words: int, buckets: int) -> Callable:
+def _deal(frequent: Frequent, codes: Codes, n_words: int, buckets: int) -> Callable:
     """A task that scores frequent triples and deals all other windows to the buckets of their words.
 
     A row holds, for one bucket, documents with the number of their windows there, and those windows'
@@ -230,7 +262,8 @@ def _deal(frequent: Frequent, n_words: int, buckets: int) -> Callable:
                         own = which[edges[b]:edges[b + 1]]
                         docs, sizes = np.unique(rows[own], return_counts=True)
                         out.append((b * 3 + part, ids[docs], sizes.astype(np.int32), None, None,
-                                    [_packed(x[own]) for x in (found.before, found.word, found.after)],
+                                    [data for x in (found.before, found.word, found.after)
+                                     for data in codes.pack(x[own])],
                                     [x[own].astype(np.uint32).tobytes() for x in counts]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, field.type) for column, field in zip(zip(*out), _DEALT)], schema=_DEALT)
@@ -238,7 +271,7 @@ def _deal(frequent: Frequent, n_words: int, buckets: int) -> Callable:
     return deal
 
 
-def _score_bucket(frequent: Frequent, n_words: int) -> Callable[[pa.Table], pa.Table]:
+def _score_bucket(frequent: Frequent, codes: Codes, n_words: int) -> Callable[[pa.Table], pa.Table]:
     """Count the n-grams of a bucket, join the counts to its windows and sum per document."""
     def score(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
@@ -246,7 +279,7 @@ def _score_bucket(frequent: Frequent, n_words: int) -> Callable[[pa.Table], pa.T
         done, open_ = group.filter(group["words"].is_valid()), group.filter(group["words"].is_null())
         flat = {name: table[name].combine_chunks().flatten() for table, names in (
             (done, ("words", "scores")), (open_, ("sizes", "windows", "counts"))) for name in names}
-        found = Windows(*(_unpacked(flat["windows"][k::3]) for k in range(3)))
+        found = Windows(*(codes.unpack(flat["windows"][k::6], flat["windows"][k + 1::6]) for k in (0, 2, 4)))
         counts = [np.frombuffer(b"".join(flat["counts"][k::3].to_pylist()), np.uint32).astype(np.int64)
                   for k in range(3)]
 
@@ -283,12 +316,11 @@ def language_model_scores(documents: DataFrame, *, frequent_windows: int = FREQU
     ``frequent_windows`` and ``bucket_windows`` set how work is spread and do not change results.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    n_words, n_texts = (n or 0 for n in texts.select("text").mapInArrow(_sizes, "words long, texts long")
-                        .agg(F.sum("words"), F.sum("texts")).first())
+    n_words, n_texts, codes = survey(texts.select("text"))
     frequent = count_frequent(texts.select("text"), n_words + n_texts, frequent_windows)
     buckets = max(BUCKETS, n_words // bucket_windows)
-    parts = (texts.mapInArrow(_deal(frequent, n_words, buckets), _DEALT_COLUMNS).groupBy("bucket")
-             .applyInArrow(_score_bucket(frequent, n_words), "doc_id long, n_words long, log_score double"))
+    parts = (texts.mapInArrow(_deal(frequent, codes, n_words, buckets), _DEALT_COLUMNS).groupBy("bucket")
+             .applyInArrow(_score_bucket(frequent, codes, n_words), "doc_id long, n_words long, log_score double"))
     return (parts.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"),
                                         F.sum("log_score").alias("log_score"))
             .withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))))
