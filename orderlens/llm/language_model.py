@@ -34,7 +34,7 @@ BACKOFF = 0.4
 FREQUENT = 500_000
 
 # Windows per bucket, and the least number of buckets.
-BUCKET_WINDOWS = 1_500_000
+BUCKET_WINDOWS = 1_000_000
 BUCKETS = 64
 
 # Words are told apart by hashes of this many bytes. Two marks stand before and one after each text.
