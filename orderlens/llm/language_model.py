@@ -150,7 +150,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def survey(texts: DataFrame) -> tuple[int, int, Codes]:
     """The number of all words, that of texts with words, and codes for common words."""
     rows = (texts.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-            .orderBy(F.col("key").isin(0, int(_START)).desc(), F.desc("n"), "key").limit(CODES).toPandas())
+            .orderBy(F.col("key").isin(0, int(_START)).desc(), F.desc("n"), "key").limit(CODES)
+            .toArrow().to_pandas())  # each task's words are merged in a shuffle, not by the driver
     counts = dict(zip(rows["key"][:2].tolist(), rows["n"][:2].tolist()))
     common = rows["key"].to_numpy().astype(np.int64).view(np.uint64)[::-1]
     return counts.get(0, 0), counts.get(int(_START), 0), Codes(np.append(common[common > _END], [_START, _END]))
