@@ -9,6 +9,7 @@ passage's bounds and counts its equal words.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -34,6 +35,12 @@ LEAST_EQUAL = 0.8
 # Words beyond the ends of a chain that are still compared, as its next seeds may lead elsewhere.
 MARGIN = 64
 
+# Chains into one text that a task cuts together, about.
+CHAINS_PER_PART = 1000
+
+# Words that are compared at once.
+GROUP_SIZE = 1 << 18
+
 
 def _word_hashes(run: spans.Run) -> tuple[spans.Spans, np.ndarray]:
     words = spans.words(run, spans.PUNCTUATION)
@@ -173,77 +180,188 @@ def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray, least_word
     return start_a - before, end_a + after, start_b - before, end_b + after, equal
 
 
+def _within(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+
+
+def _bounds(sizes: np.ndarray) -> np.ndarray:
+    return np.append(0, np.cumsum(sizes, dtype=np.int64))
+
+
+def _groups(sizes: np.ndarray) -> Iterator[slice]:
+    """Cut rows into groups of ``GROUP_SIZE`` in all; a larger row is a group of its own."""
+    bounds, start = _bounds(sizes), 0
+    while start < len(sizes):
+        end = max(int(np.searchsorted(bounds, bounds[start] + GROUP_SIZE, side="right")) - 1, start + 1)
+        yield slice(start, end)
+        start = end
+
+
+def align_straight(a: np.ndarray, b: np.ndarray, a_bounds: np.ndarray, b_bounds: np.ndarray, x: np.ndarray,
+                   y: np.ndarray, sizes: np.ndarray, least_words: int = LEAST_WORDS,
+                   least_equal: float = LEAST_EQUAL) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``align`` finds for many chains at once that keep to one diagonal each.
+
+    Chain k runs from ``a[x[k]]`` and ``b[y[k]]`` over ``sizes[k]`` words. It may be extended by up to
+    ``MARGIN`` words each way, within its two rows of bounds (first and end, one column per chain).
+    Returns how many words each passage begins before its chain, its length and its equal words. A
+    passage that can't reach ``least_words`` has length 0.
+    """
+    steps, each = np.arange(MARGIN), np.arange(len(x))
+    room = np.minimum(np.minimum(x - a_bounds[0], y - b_bounds[0]), MARGIN)
+    inside = steps < room[:, None]
+    back = inside & (a[np.where(inside, x[:, None] - 1 - steps, 0)] == b[np.where(inside, y[:, None] - 1 - steps, 0)])
+    i, j = x + sizes, y + sizes
+    room = np.minimum(np.minimum(a_bounds[1] - i, b_bounds[1] - j), MARGIN)
+    inside = steps < room[:, None]
+    ahead = inside & (a[np.where(inside, i[:, None] + steps, 0)] == b[np.where(inside, j[:, None] + steps, 0)])
+    sums = _bounds(a[_within(x, sizes)] == b[_within(y, sizes)])
+    ends = _bounds(sizes)
+    equal = sums[ends[1:]] - sums[ends[:-1]]
+
+    runs, gains, counts = [], [], []
+    for same in (back, ahead):
+        run = np.where(same.all(axis=1), MARGIN, same.argmin(axis=1))  # equal words next to the chain
+        beyond = run[:, None] + steps
+        same = (beyond < MARGIN) & np.take_along_axis(same, np.minimum(beyond, MARGIN - 1), axis=1)
+        gain = np.where(same, np.cumsum(same - least_equal, axis=1), -np.inf)
+        runs.append(run)
+        gains.append(np.pad(gain, ((0, 0), (1, 0))))
+        counts.append(np.pad(np.cumsum(same, axis=1), ((0, 0), (1, 0))))
+    length = sizes + runs[0] + runs[1]
+    # The best sum of both ways among those that reach the least length.
+    missing = np.maximum(least_words - length, 0)
+    best_from = np.pad(np.maximum.accumulate(gains[1][:, ::-1], axis=1)[:, ::-1], ((0, 0), (0, 1)),
+                       constant_values=-np.inf)
+    needed = np.clip(missing[:, None] - np.arange(MARGIN + 1), 0, MARGIN + 1)
+    total = gains[0] + np.take_along_axis(best_from, needed, axis=1)
+    before = np.where(missing > 0, total.argmax(axis=1), gains[0].argmax(axis=1))
+    both = np.where(np.arange(MARGIN + 1) >= needed[each, before][:, None],
+                    gains[0][each, before][:, None] + gains[1], -np.inf)
+    after = np.where(missing > 0, both.argmax(axis=1), gains[1].argmax(axis=1))
+    equal += runs[0] + runs[1] + counts[0][each, before] + counts[1][each, after]
+    reached = total[each, before] > -np.inf
+    return runs[0] + before, np.where(reached, length + before + after, 0), equal
+
+
 def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chains long enough for a passage, with the words of the other text that they need."""
+    """The chains of each pair of documents, with the range of the other text that they need."""
     for batch in batches:
-        out = []
-        for doc, other, matches in zip(*(batch[name].to_pylist() for name in ("doc_id", "other"))
-                                       , batch["matches"]):
-            pairs = matches.values
-            x, y = (pairs.field(k).to_numpy().astype(np.int64) for k in (0, 1))
-            for chain in chains(x, y):
-                if x[chain[-1]] - x[chain[0]] + SEED_WORDS + MARGIN >= LEAST_WORDS:
-                    out.append((doc, other, x[chain], y[chain], int(y[chain[0]]), int(y[chain[-1]])))
+        matches = batch["matches"].flatten()
+        counts = batch["matches"].value_lengths().to_numpy()
+        x, y = (matches.field(k).to_numpy().astype(np.int64) for k in (0, 1))
+        pairs, bounds = np.repeat(np.arange(len(counts)), counts), _bounds(counts)
+        order = np.lexsort((y, x, pairs))
+        x, y = x[order], y[order]
+        steps = np.diff(x), np.diff(y)
+        one_chain = (steps[0] > 0) & (steps[1] > 0) & (GAP_COST * (steps[0] + steps[1]) < SEED_GAIN)
+        several = np.unique(pairs[1:][(pairs[1:] == pairs[:-1]) & ~one_chain])
+        others = np.setdiff1d(np.arange(len(counts)), several)
+        at, sizes, of = [_within(bounds[others], counts[others])], [counts[others]], [others]
+        for pair in several.tolist():
+            found = chains(x[bounds[pair]:bounds[pair + 1]], y[bounds[pair]:bounds[pair + 1]])
+            at += [bounds[pair] + chain for chain in found]
+            sizes.append(np.array([len(chain) for chain in found]))
+            of.append(np.full(len(found), pair))
+        x, y = x[np.concatenate(at)], y[np.concatenate(at)]
+        ends, of = _bounds(np.concatenate(sizes)), pa.array(np.concatenate(of))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(column, kind) for column, kind in zip(
-                zip(*out) if out else ([],) * 6,
-                (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.int64()))],
+            [batch["doc_id"].take(of), batch["other"].take(of),
+             *(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(v)) for v in (x, y)),
+             pa.array(y[ends[:-1]]), pa.array(y[ends[1:] - 1])],
             names=["doc_id", "other", "x", "y", "low", "high"])
 
 
-def _texts_by_row(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+def _chains_by_run(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Per run of texts: its first row, its words' hashes, each row's first word, its chains and their rows."""
+    listed, bounds = batch["chains"].flatten(), _bounds(batch["chains"].value_lengths().to_numpy())
     for run in spans.runs(batch["text"]):
         words, hashes = _word_hashes(run)
-        for row in range(run.rows):
-            yield run.first + row, hashes[words.firsts[row]:words.firsts[row + 1]]
+        ends = bounds[run.first:run.first + run.rows + 1]
+        yield (run.first, (hashes >> np.uint64(32)).astype(np.uint32), words.firsts,
+               listed.slice(ends[0], ends[-1] - ends[0]), np.repeat(np.arange(run.rows), np.diff(ends)))
 
 
 def _cut_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each chain into a text, the hashes of the words around it."""
     for batch in batches:
-        ids, wanted = batch["other"].to_pylist(), batch["chains"].to_pylist()
-        for row, hashes in _texts_by_row(batch):
-            out = []
-            for chain in wanted[row]:
-                low = max(chain["low"] - MARGIN, 0)
-                region = hashes[low:chain["high"] + SEED_WORDS + MARGIN]
-                out.append((chain["doc_id"], ids[row], chain["x"], chain["y"], low,
-                            (region >> np.uint64(32)).astype(np.uint32).tobytes()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(
-                    zip(*out) if out else ([],) * 6,
-                    (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(),
-                     pa.binary()))],
-                names=["doc_id", "other", "x", "y", "low", "region"])
-
-
-def _covered(passages: list[tuple], start: int, end: int) -> bool:
-    return any(first <= start and end <= first + words for _, first, words, *_ in passages)
+        for first, hashes, firsts, wanted, rows in _chains_by_run(batch):
+            low = np.maximum(wanted.field("low").to_numpy() - MARGIN, 0)
+            high = wanted.field("high").to_numpy() + SEED_WORDS + MARGIN
+            starts = firsts[rows] + low
+            sizes = np.minimum(firsts[rows] + high, firsts[rows + 1]) - starts
+            for group in _groups(sizes):
+                regions = pa.Array.from_buffers(pa.binary(), group.stop - group.start, [
+                    None, pa.py_buffer((4 * _bounds(sizes[group])).astype(np.int32)),
+                    pa.py_buffer(hashes[_within(starts[group], sizes[group])])])
+                chosen = wanted.slice(group.start, group.stop - group.start)
+                yield pa.RecordBatch.from_arrays(
+                    [chosen.field("doc_id"), batch["other"].take(pa.array(first + rows[group])),
+                     chosen.field("x"), chosen.field("y"), pa.array(low[group]), regions],
+                    names=["doc_id", "other", "x", "y", "low", "region"])
+
+
+def _not_covered(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[int]:
+    """The passages that lie within no earlier one of the same row; rows are sorted."""
+    kept, row = [], -1
+    for k, (of, start, end) in enumerate(zip(rows.tolist(), starts.tolist(), ends.tolist())):
+        if of != row:
+            row, firsts, lasts = of, [], []  # passages that lie within no other, so both ascend
+        place = bisect_right(firsts, start)
+        if place and lasts[place - 1] >= end:
+            continue
+        kept.append(k)
+        low, high = bisect_left(firsts, start), bisect_right(lasts, end)
+        firsts[low:high], lasts[low:high] = [start], [end]
+    return kept
 
 
 def _aligner(least_words: int, least_equal: float) -> Callable:
+    def passages(own: np.ndarray, firsts: np.ndarray, found: pa.StructArray, rows: np.ndarray) -> np.ndarray:
+        """Per chain: first word and length in its text, the same in the other text, equal words, and
+        the chain's first seed and its last."""
+        regions = found.field("region").cast(pa.large_binary())
+        ends = np.frombuffer(regions.buffers()[1], np.int64)[regions.offset:regions.offset + len(regions) + 1] // 4
+        other = np.frombuffer(regions.buffers()[2], np.uint32)
+        x, y = (found.field(name).flatten().to_numpy() for name in ("x", "y"))
+        bounds, low = _bounds(found.field("x").value_lengths().to_numpy()), found.field("low").to_numpy()
+        x0, y0, x1 = x[bounds[:-1]], y[bounds[:-1]] - low, x[bounds[1:] - 1]
+        turns = _bounds(np.diff(x - y) != 0)
+        straight = turns[bounds[1:] - 1] == turns[bounds[:-1]]
+        out = np.zeros((5, len(found)), dtype=np.int64)
+        chosen = np.flatnonzero(straight)
+        for group in _groups(x1[chosen] - x0[chosen] + SEED_WORDS + 2 * MARGIN):
+            at = chosen[group]
+            row = rows[at]
+            before, length, equal = align_straight(
+                own, other, np.stack([firsts[row], firsts[row + 1]]), np.stack([ends[at], ends[at + 1]]),
+                firsts[row] + x0[at], ends[at] + y0[at], x1[at] - x0[at] + SEED_WORDS, least_words, least_equal)
+            out[:, at] = x0[at] - before, length, low[at] + y0[at] - before, length, equal
+        for k in np.flatnonzero(~straight).tolist():
+            text = own[firsts[rows[k]]:firsts[rows[k] + 1]]
+            cut = max(int(x0[k]) - MARGIN, 0)
+            start, end, other_start, other_end, equal = align(
+                text[cut:x1[k] + SEED_WORDS + MARGIN], other[ends[k]:ends[k + 1]],
+                x[bounds[k]:bounds[k + 1]] - cut, y[bounds[k]:bounds[k + 1]] - low[k], least_words, least_equal)
+            out[:, k] = cut + start, end - start, low[k] + other_start, other_end - other_start, equal
+        return np.vstack([out, x0, x1])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found = batch["doc_id"].to_pylist(), batch["chains"].to_pylist()
-            for row, hashes in _texts_by_row(batch):
-                own = (hashes >> np.uint64(32)).astype(np.uint32)
-                out: list[tuple] = []
-                for chain in sorted(found[row], key=lambda c: (c["x"][0] - c["x"][-1], c["other"], c["x"])):
-                    x, y = np.array(chain["x"]), np.array(chain["y"]) - chain["low"]
-                    low = max(int(x[0]) - MARGIN, 0)
-                    if _covered(out, low, min(int(x[-1]) + SEED_WORDS + MARGIN, len(own))):
-                        continue
-                    start, end, other, other_end, equal = align(
-                        own[low:x[-1] + SEED_WORDS + MARGIN], np.frombuffer(chain["region"], np.uint32),
-                        x - low, y, least_words, least_equal)
-                    length = max(end - start, other_end - other)
-                    if _covered(out, low + start, low + end):
-                        continue
-                    if min(end - start, other_end - other) >= least_words and equal >= least_equal * length:
-                        out.append((ids[row], low + start, end - start, chain["other"],
-                                    chain["low"] + other, other_end - other, equal))
+            for first, own, firsts, found, rows in _chains_by_run(batch):
+                start, length, other_start, other_length, equal, x0, x1 = passages(
+                    own, firsts, found, rows)
+                good = np.flatnonzero((np.minimum(length, other_length) >= least_words)
+                                      & (equal >= least_equal * np.maximum(length, other_length)))
+                source = found.field("other").to_numpy()
+                # Longest chains first.
+                good = good[np.lexsort([key[good] for key in (other_start, x0, source, x0 - x1, rows)])]
+                good = good[_not_covered(rows[good], start[good], (start + length)[good])]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(column, pa.int64()) for column in (zip(*out) if out else ([],) * 7)],
+                    [batch["doc_id"].take(pa.array(first + rows[good])),
+                     *(pa.array(column[good]) for column in (start, length, source, other_start, other_length, equal))],
                     names=PASSAGE_NAMES)
 
     return compare
@@ -282,11 +400,19 @@ def repeated_passages(documents: DataFrame, *, least_words: int = LEAST_WORDS,
         _chain_rows, "doc_id long, other long, x array<long>, y array<long>, low long, high long"),
         f"{folder}/chains")
 
-    # A source may be named by very many documents; its chains are dealt to several rows.
-    by_source = (found.groupBy("other", F.pmod(F.xxhash64("doc_id"), F.lit(256)).alias("part"))
+    # A source may be named by very many documents. Its chains are dealt to several parts, each with a
+    # copy of the text, so that they are spread over the tasks.
+    busy = write_and_read(
+        found.groupBy("other").count().where(F.col("count") > CHAINS_PER_PART)
+        .select("other", F.ceil(F.col("count") / CHAINS_PER_PART).cast("int").alias("parts")), f"{folder}/busy")
+    parts = F.coalesce("parts", F.lit(1))
+    by_source = (found.join(busy, "other", "left")
+                 .groupBy("other", F.pmod(F.xxhash64("doc_id"), parts).cast("int").alias("part"))
                  .agg(F.collect_list(F.struct("doc_id", "x", "y", "low", "high")).alias("chains")))
-    sources = keep_likely_matches(texts, F.col("doc_id"), found, "other").withColumnRenamed("doc_id", "other")
-    regions = by_source.join(sources, "other").select("other", "chains", "text").mapInArrow(
+    sources = (keep_likely_matches(texts, F.col("doc_id"), found, "other").withColumnRenamed("doc_id", "other")
+               .join(busy, "other", "left")
+               .select("other", "text", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")))
+    regions = by_source.join(sources, ["other", "part"]).select("other", "chains", "text").mapInArrow(
         _cut_regions, "doc_id long, other long, x array<long>, y array<long>, low long, region binary")
     by_document = regions.groupBy("doc_id").agg(
         F.collect_list(F.struct("other", "x", "y", "low", "region")).alias("chains"))

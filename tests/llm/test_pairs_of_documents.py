@@ -3,6 +3,7 @@
 import random
 
 import brute_force
+import numpy as np
 import pytest
 
 from orderlens.llm import contamination, line_chunks, near_duplicates, repeated_passages
@@ -57,6 +58,50 @@ def test_edited_passages_are_found(spark, words, changed, least_found):
     assert found >= least_found, found
 
 
+def test_chains_are_aligned_together_as_one_by_one():
+    generator = np.random.default_rng(3)
+    size, margin = repeated_passages.SEED_WORDS, repeated_passages.MARGIN
+    texts, others, singles, places = [], [], [], []
+    for _ in range(400):
+        text = generator.integers(0, 1000, generator.integers(size, 200)).astype(np.uint32)
+        other = np.where(generator.random(len(text)) < generator.choice([0, 0.1, 0.3]), 1000, text).astype(np.uint32)
+        start = int(generator.integers(0, len(text) - size + 1))
+        last = int(generator.integers(start, len(text) - size + 1))
+        x = np.unique([start, last])
+        low = max(start - margin, 0)
+        text_part = text[low:last + size + margin]
+        singles.append(repeated_passages.align(text_part, other[low:last + size + margin], x - low, x - low))
+        places.append((sum(map(len, texts)), len(text), start, last - start + size, low))
+        texts.append(text)
+        others.append(other)
+    first, length, start, sizes, low = np.array(places).T
+    bounds = np.stack([first, first + length])
+    before, found, equal = repeated_passages.align_straight(
+        np.concatenate(texts), np.concatenate(others), bounds, bounds, first + start, first + start, sizes)
+    rows = list(zip((start - before).tolist(), found.tolist(), equal.tolist()))
+    expected = [(low + a, b - a, same) for low, (a, b, _, _, same) in zip(low.tolist(), singles)]
+    assert [r if r[1] else None for r in rows] == [e if e[1] >= 50 else None for e in expected]
+    assert 0 < sum(r[1] > 0 for r in rows) < len(rows)
+
+
+def test_passages_within_earlier_ones_are_left_out():
+    generator = np.random.default_rng(4)
+    rows = np.sort(generator.integers(0, 20, 600))
+    starts = generator.integers(0, 60, 600)
+    ends = starts + generator.integers(1, 30, 600)
+    kept = [k for k in range(600) if not any(
+        rows[i] == rows[k] and starts[i] <= starts[k] and ends[k] <= ends[i] for i in range(k))]
+    assert repeated_passages._not_covered(rows, starts, ends) == kept
+
+
+def test_a_passage_of_many_documents_is_dealt_to_several_parts(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "CHAINS_PER_PART", 5)
+    shared = " ".join(f"s{k}" for k in range(60))
+    table = spark.createDataFrame([(doc, f"d{doc} {shared} e{doc}") for doc in range(40)], "doc_id long, text string")
+    rows = repeated_passages.repeated_passages(table).collect()
+    assert sorted(map(tuple, rows)) == [(doc, 1, 60, 0, 1, 60, 60) for doc in range(1, 40)]
+
+
 def test_chunks_leave_only_their_first_place(spark):
     lines = [f"line {k} of text" for k in range(40)]
     texts = {1: "\n".join(lines), 2: "\n".join(["new start", *lines, "new end"]), 3: None, 4: "", 5: "\n".join(lines)}
