@@ -58,11 +58,16 @@ def merge_files(table: CatalogTable, load: str, rows_per_file: int = ROWS_PER_FI
     if not sizes:
         return
     order = [place_key(LATITUDE, LONGITUDE), F.xxhash64("order_id", "seller_id")]
-    parts = []
-    for value, files in sizes:
-        rows = table.read().where(F.col(table.column) == F.lit(value))
-        rows = rows.repartition(1) if files == 1 else rows.repartitionByRange(files, *order)
-        parts.append(rows.sortWithinPartitions(*order))
+    # Partitions of one file share a shuffle in which each has a task of its own: a union of frames with one
+    # task each would run as one task over all of them.
+    small = [value for value, files in sizes if files == 1]
+    parts = [table.read().where(F.col(table.column) == F.lit(value)).repartitionByRange(files, *order)
+             for value, files in sizes if files > 1]
+    if small:
+        place = F.array_position(F.array(*map(F.lit, small)), F.col(table.column)) - 1
+        parts.append(table.read().where(F.col(table.column).isin(*small))
+                     .repartitionById(len(small), place.cast("int")))
+    parts = [rows.sortWithinPartitions(table.column, *order) for rows in parts]
     table.publish(reduce(DataFrame.union, parts), [value for value, _ in sizes], load, laid_out=True)
 
 

@@ -127,6 +127,16 @@ def test_maintenance_merges_files_and_a_box_needs_few_of_them(spark):
     assert _files(table) == merged
 
 
+def test_maintenance_merges_each_partition_in_a_task_of_its_own(spark):
+    rows = _rows(spark, [_row(f"o{k}", "s", day) for k in range(4) for day in (D1, D2, D3)])
+    table = _table(spark, rows)
+    table.append(rows)
+    maintenance.maintain(table, "merge")
+    tasks = {file.rpartition("/")[2].split("-")[1] for file in _files(table)}
+    assert len(_files(table)) == len(tasks) == 3
+    assert table.read().count() == 24
+
+
 def test_jobs_accept_tables_without_rows(spark, tmp_path):
     from orderlens import schemas
 
