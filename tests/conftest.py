@@ -31,6 +31,11 @@ def spark():
     yield session
 
 
+@pytest.fixture(scope="session")
+def sf0001():
+    return data_dir("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sf001():
     return data_dir("sf0.01")
