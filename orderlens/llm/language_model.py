@@ -1,28 +1,22 @@
 """Stupid-backoff scores of all documents under counts of one, two and three words from all others.
 
-Each word of a text is the middle of one window: the word before it, itself, and the word after it.
-Windows are spread over buckets by the hash of their middle word, so a bucket holds every window around
-its words and with them whole count tables: of these words, of the pairs that begin or end with them, and
-of the triples around them. The bucket joins the tables to the documents' windows and sums the scores per
-document. The last word of a window is scored there when its triple or pair is known; when its pair is not,
-it is scored in its own bucket, where its single count is.
-
-A word with more windows than a task should hold is frequent. Its windows are sent twice, by the pair
-before and by the pair after, and each copy gives its half of the score. Frequent pairs are spread by
-triple, and frequent triples are scored where they are read. The counts of frequent n-grams are taken
-beforehand and given to all tasks.
-
-Between tasks, common words travel as two-byte codes and all others as their hashes.
+Neighbouring documents form sections. A section counts its own words, pairs and triples, and sends each
+different one once, as a hash with its count, to the bucket that its hash falls in. The bucket adds up the
+counts of all sections and returns the sums in the order in which they were asked for. Joined to its sums, a
+section scores its documents. However frequent an n-gram is, a section sends it once, so no bucket gets more
+than its share, and what is sent grows with the text alone.
+
+Between tasks, numbers travel as compressed planes of their bytes: the high bytes of counts and of the
+steps between sorted hashes are nearly all zero.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,277 +24,172 @@ from orderlens.llm import spans
 
 BACKOFF = 0.4
 
-# An n-gram with this many windows is frequent. At most three are so per this many words of the corpus.
-FREQUENT = 500_000
+# A section is closed once it has this many windows: one for each word and one for each text.
+FREQUENT = 1_200_000
 
-# Windows per bucket, and the least number of buckets.
+# Words of the corpus per bucket, and the least number of buckets.
 BUCKET_WINDOWS = 1_000_000
 BUCKETS = 64
 
-# Words are told apart by hashes of this many bytes. Two marks stand before and one after each text.
-_WORD_BYTES = 6
-_START, _END = np.uint64(1), np.uint64(2)
+# A word takes about this many bytes of text, with the space after it. Only the number of buckets depends on it.
+_BYTES_PER_WORD = 6
 
-_BOTH, _BEFORE, _AFTER = range(3)
-
-# Words with a code at most, and the places where codes are looked up.
-CODES = 65_000
-_PLACES = np.uint64(1 << 18)
+# N-grams are told apart by hashes of this many bits. The first two stand for all words and for all texts with words.
+_KEY_BITS = 54
+_ALL_WORDS, _START = np.uint64(0), np.uint64(1)
 
 
 def _pair(one: np.ndarray, two: np.ndarray) -> np.ndarray:
     return spans.mix(one * np.uint64(0x9E3779B97F4A7C15) + two)
 
 
-@dataclass(frozen=True)
-class Windows:
-    """Three neighbouring words each, by hash, and the keys of the n-grams in them."""
-
-    before: np.ndarray
-    word: np.ndarray
-    after: np.ndarray
-
-    @property
-    def pair_before(self) -> np.ndarray:
-        return _pair(self.before, self.word)
-
-    @property
-    def pair_after(self) -> np.ndarray:
-        return _pair(self.word, self.after)
-
-    @property
-    def triple(self) -> np.ndarray:
-        return _pair(self.pair_before, self.after)
-
-    def at(self, which: np.ndarray) -> Windows:
-        return Windows(self.before[which], self.word[which], self.after[which])
-
-
-def windows(run: spans.Run) -> tuple[Windows, np.ndarray, np.ndarray]:
-    """The windows of a run, the row of each, and the number of words per row."""
-    words = spans.words(run)
-    hashes = words.hashes(lower=True) >> np.uint64(64 - 8 * _WORD_BYTES)
-    full = np.flatnonzero(words.counts)
-    firsts, lasts = words.firsts[full], words.firsts[full + 1] - 1
-    before, after = np.roll(hashes, 1), np.roll(hashes, -1)
-    before[firsts], after[lasts] = _START, _END
-    marks = np.full(len(full), _START)
-    return (Windows(np.concatenate([before, marks]), np.concatenate([hashes, marks]),
-                    np.concatenate([after, hashes[firsts]])),
-            np.concatenate([words.rows, full]), words.counts)
-
-
-@dataclass(frozen=True)
-class Frequent:
-    """Frequent n-grams in order of their keys, with their counts."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def of(cls, rows: pd.DataFrame) -> Frequent:
-        keys = rows["key"].to_numpy().astype(np.int64).view(np.uint64)
-        order = np.argsort(keys)
-        return cls(keys[order], rows["n"].to_numpy().astype(np.int64)[order])
-
-    def count(self, keys: np.ndarray) -> np.ndarray:
-        """The count of each frequent n-gram, and 0 for others."""
-        if not len(self.keys):
-            return np.zeros(len(keys), dtype=np.int64)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.counts[at], 0)
-
-
-class Codes:
-    """Two-byte codes of common words. Code 0 stands for any other word, whose hash follows separately."""
-
-    def __init__(self, rarest_first: np.ndarray) -> None:
-        self.words = np.concatenate([np.zeros(1, np.uint64), rarest_first])
-        self.places = np.zeros(int(_PLACES), dtype=np.uint16)
-        self.places[self.words % _PLACES] = np.arange(len(self.words))
-
-    def pack(self, values: np.ndarray) -> list[bytes]:
-        codes = self.places[values % _PLACES]
-        codes[self.words[codes] != values] = 0
-        rest = values[codes == 0].view(np.uint8).reshape(-1, 8)[:, :_WORD_BYTES]
-        return [codes.tobytes(), rest.tobytes()]
-
-    def unpack(self, codes: pa.Array, rest: pa.Array) -> np.ndarray:
-        code = np.frombuffer(b"".join(codes.to_pylist()), dtype=np.uint16)
-        data = np.frombuffer(b"".join(rest.to_pylist()), dtype=np.uint8).reshape(-1, _WORD_BYTES)
-        others = np.zeros((len(data), 8), dtype=np.uint8)
-        others[:, :_WORD_BYTES] = data
-        values = self.words[code]
-        values[code == 0] = others.view(np.uint64).ravel()
-        return values
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words that a run repeats, with their counts; the start mark's is that of texts, and 0's of all words."""
-    for batch in batches:
-        for run in spans.runs(batch["text"]):
-            found, _, words = windows(run)
-            values, n = np.unique(found.word, return_counts=True)
-            some = (n > 1) | (values == _START)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(values[some], np.uint64(0)).view(np.int64)),
-                 pa.array(np.append(n[some], words.sum()))], names=["key", "n"])
-
-
-def survey(texts: DataFrame) -> tuple[int, int, Codes]:
-    """The number of all words, that of texts with words, and codes for common words."""
-    rows = (texts.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-            .orderBy(F.col("key").isin(0, int(_START)).desc(), F.desc("n"), "key").limit(CODES)
-            .toArrow().to_pandas())  # each task's words are merged in a shuffle, not by the driver
-    counts = dict(zip(rows["key"][:2].tolist(), rows["n"][:2].tolist()))
-    common = rows["key"].to_numpy().astype(np.int64).view(np.uint64)[::-1]
-    return counts.get(0, 0), counts.get(int(_START), 0), Codes(np.append(common[common > _END], [_START, _END]))
-
-
-def _tally(least_share: float, among: Frequent | None = None) -> Callable:
-    """A task that counts the n-grams of each run: those ``among``, or of that share of its windows."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in spans.runs(batch["text"]):
-                found = windows(run)[0]
-                for keys in (found.word, found.pair_before, found.triple):
-                    if among:
-                        keys = keys[among.count(keys) > 0]
-                    values, n = np.unique(keys, return_counts=True)
-                    enough = n >= least_share * len(found.word)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(values[enough].view(np.int64)), pa.array(n[enough])], names=["key", "n"])
+def _key(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(64 - _KEY_BITS)
 
-    return count
 
+def _pack(numbers: np.ndarray) -> list[bytes]:
+    """Compressed planes of the numbers' bytes, lowest first, up to the highest byte in use."""
+    planes = numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T
+    used = (int(numbers.max(initial=0)).bit_length() + 7) // 8
+    return [pa.compress(plane.tobytes(), codec="zstd", asbytes=True) for plane in planes[:used]]
 
-def count_frequent(texts: DataFrame, n_windows: int, least: int) -> Frequent:
-    """All words, pairs and triples with at least ``least`` of the ``n_windows`` windows, counted exactly.
 
-    Such an n-gram has half its share of the corpus at least in runs that hold half of its
-    occurrences, so the runs' own frequent n-grams, added up, name them all.
-    """
-    def summed(task: Callable, fewest: float) -> Frequent:
-        return Frequent.of(texts.mapInArrow(task, "key long, n long").groupBy("key")
-                           .agg(F.sum("n").alias("n")).where(F.col("n") >= fewest).toPandas())
+def _unpack(planes: list[bytes], size: int) -> np.ndarray:
+    numbers = np.zeros((size, 8), dtype=np.uint8)
+    for k, plane in enumerate(planes):
+        numbers[:, k] = np.frombuffer(pa.decompress(plane, size, codec="zstd"), dtype=np.uint8)
+    return numbers.view(np.uint64).ravel()
+
 
-    if n_windows < least:
-        return Frequent(np.zeros(0, np.uint64), np.zeros(0, np.int64))
-    return summed(_tally(0, summed(_tally(least / n_windows / 2), least / 2)), least)
+_SECTIONS = pa.schema([
+    ("section", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
+    ("n_distinct", pa.int64()), ("distinct", pa.list_(pa.binary())), ("words", pa.list_(pa.binary()))])
+_SECTION_COLUMNS = ("section long, doc_ids array<long>, sizes array<long>, n_distinct long, "
+                    "distinct array<binary>, words array<binary>")
 
 
-def _scores(found: Windows, part: int, n: np.ndarray, own_before: np.ndarray, own_after: np.ndarray,
-            total: Callable[[np.ndarray], np.ndarray], n_words: int) -> np.ndarray:
-    """What windows add to their documents' scores, given the corpus count ``total`` of n-gram keys.
+def _sections(least: int) -> Callable:
+    """A task that gathers documents into sections of ``least`` windows: numbers of words, and all words in order.
 
-    A window occurs ``n`` times in its document, its pairs ``own_before`` and ``own_after`` times.
+    Words are numbers into the section's list of distinct word hashes, the most frequent first.
     """
-    word, elsewhere = total(found.word), total(found.triple) - n
-    ends = found.after == _END
-    known = (elsewhere > 0) & ~ends
-    score = np.zeros(len(n))
-    if part != _AFTER:
-        pair = total(found.pair_before)
-        alone = (pair == own_before) & (found.word != _START)
-        score[alone] += 2 * np.log(BACKOFF) + np.log(word[alone] / n_words)
-        score[known] -= np.log(pair[known])
-    if part != _BEFORE:
-        pair = total(found.pair_after) - own_after
-        score[known] += np.log(elsewhere[known])
-        backed = ~known & ~ends & (pair > 0)
-        score[backed] += np.log(BACKOFF) + np.log(pair[backed] / word[backed])
-    return n * score
-
-
-def _own_counts(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each key occurs in its row, and the first place of each key in each row."""
-    _, first, which, n = np.unique(spans.mix(keys + rows.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)),
-                                   return_index=True, return_inverse=True, return_counts=True)
-    return n[which], first
-
-
-_DEALT = pa.schema([
-    ("bucket", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())),
-    ("words", pa.list_(pa.int64())), ("scores", pa.list_(pa.float64())), ("windows", pa.list_(pa.binary())),
-    ("counts", pa.list_(pa.binary()))])
-_DEALT_COLUMNS = ("bucket long, doc_ids array<long>, sizes array<int>, words array<long>, scores array<double>, "
-                  "windows array<binary>, counts array<binary>")
-
-
-def _deal(frequent: Frequent, codes: Codes, n_words: int, buckets: int) -> Callable:
-    """A task that scores frequent triples and deals all other windows to the buckets of their words.
-
-    A row holds, for one bucket, documents with the number of their windows there, and those windows'
-    words and counts. One more row per run holds its documents' numbers of words and scores so far.
+    def section(ids: list[pa.Array], sizes: list[np.ndarray], hashes: list[np.ndarray], turn: int) -> pa.RecordBatch:
+        values, which, n = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        order = np.argsort(-n)
+        rank = np.empty(len(order), dtype=np.int64)
+        rank[order] = np.arange(len(order))
+        row = ((TaskContext.get().partitionId() << 32) + turn, pa.concat_arrays(ids).to_pylist(),
+               np.concatenate(sizes), len(values), _pack(values[order]), _pack(rank[which]))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([value], field.type) for value, field in zip(row, _SECTIONS)], schema=_SECTIONS)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, sizes, hashes, turn = [], [], [], 0
+        for batch in batches:
+            for run in spans.runs(batch["text"], min(spans.RUN_BYTES, least)):
+                words = spans.words(run)
+                ids.append(batch["doc_id"].slice(run.first, run.rows))
+                sizes.append(words.counts)
+                hashes.append(_key(words.hashes(lower=True)))
+                if sum(map(len, hashes + sizes)) >= least:
+                    yield section(ids, sizes, hashes, turn)
+                    ids, sizes, hashes, turn = [], [], [], turn + 1
+        if ids:
+            yield section(ids, sizes, hashes, turn)
+
+    return gather
+
+
+def _read_section(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The number of words of each document, and the keys of all words, then pairs, then triples that end in them.
+
+    Two start marks precede each text.
     """
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = 0
+    sizes = np.array(row["sizes"], dtype=np.int64)
+    words = _unpack(row["distinct"], row["n_distinct"])[_unpack(row["words"], sizes.sum()).astype(np.int64)]
+    firsts = (np.cumsum(sizes) - sizes)[sizes > 0]
+    marks = np.full(len(firsts), _START)
+    before = np.roll(words, 1)
+    before[firsts] = marks
+    pairs = _pair(before, words)
+    pairs_before = np.roll(pairs, 1)
+    pairs_before[firsts] = _pair(marks, marks)
+    return sizes, np.concatenate([words, _key(pairs), _key(_pair(pairs_before, words))])
+
+
+_ASKED = pa.schema([("bucket", pa.int64()), ("section", pa.int64()), ("size", pa.int64()),
+                    ("steps", pa.list_(pa.binary())), ("counts", pa.list_(pa.binary()))])
+_ASKED_COLUMNS = "bucket long, section long, size long, steps array<binary>, counts array<binary>"
+
+
+def _ask(buckets: int) -> Callable:
+    """A task that sends the distinct n-grams of each section, with their counts, to their buckets."""
+    bounds = np.arange(buckets + 1, dtype=np.uint64) * np.uint64(-(-(1 << _KEY_BITS) // buckets))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in spans.runs(batch["text"]):
-                ids = batch["doc_id"].slice(run.first, run.rows).to_numpy(zero_copy_only=False)
-                found, rows, words = windows(run)
-                n, first = _own_counts(found.triple, rows)
-                counts = [x[first] for x in (n, _own_counts(found.pair_before, rows)[0],
-                                             _own_counts(found.pair_after, rows)[0])]
-                found, rows = found.at(first), rows[first]
-                here = frequent.count(found.triple) > 0
-                score = np.bincount(rows[here], _scores(
-                    found.at(here), _BOTH, *(x[here] for x in counts), frequent.count, n_words), run.rows)
-                turn += 1
-                out = [(turn % buckets * 3, ids, np.zeros(run.rows, np.int32), words, score, None, None)]
-
-                spread = frequent.count(found.word) > 0
-                for part, some, pair in ((_BOTH, ~spread, found.word), (_BEFORE, spread, found.pair_before),
-                                         (_AFTER, spread & (found.after != _END), found.pair_after)):
-                    which = np.flatnonzero(some & ~here)
-                    key = pair[which]
-                    if part != _BOTH:
-                        key = np.where(frequent.count(key) > 0, found.triple[which], key)
-                    bucket = (spans.mix(key) % np.uint64(buckets)).astype(np.int64)
-                    order = np.lexsort((rows[which], bucket))
-                    which, edges = which[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
-                    for b in np.flatnonzero(np.diff(edges)).tolist():
-                        own = which[edges[b]:edges[b + 1]]
-                        docs, sizes = np.unique(rows[own], return_counts=True)
-                        out.append((b * 3 + part, ids[docs], sizes.astype(np.int32), None, None,
-                                    [data for x in (found.before, found.word, found.after)
-                                     for data in codes.pack(x[own])],
-                                    [x[own].astype(np.uint32).tobytes() for x in counts]))
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1).to_pylist()[0]
+                sizes, keys = _read_section(row)
+                keys, n = np.unique(keys, return_counts=True)
+                keys = np.concatenate([[_ALL_WORDS, _START], keys])
+                n = np.concatenate([[sizes.sum(), np.count_nonzero(sizes)], n])
+                edges = np.searchsorted(keys, bounds)
+                out = []
+                for b in np.flatnonzero(np.diff(edges)).tolist():
+                    own = slice(edges[b], edges[b + 1])
+                    out.append((b, row["section"], edges[b + 1] - edges[b],
+                                _pack(np.diff(keys[own], prepend=bounds[b])), _pack(n[own])))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(column, field.type) for column, field in zip(zip(*out), _DEALT)], schema=_DEALT)
-
-    return deal
-
-
-def _score_bucket(frequent: Frequent, codes: Codes, n_words: int) -> Callable[[pa.Table], pa.Table]:
-    """Count the n-grams of a bucket, join the counts to its windows and sum per document."""
-    def score(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
-        part = group["bucket"][0].as_py() % 3
-        done, open_ = group.filter(group["words"].is_valid()), group.filter(group["words"].is_null())
-        flat = {name: table[name].combine_chunks().flatten() for table, names in (
-            (done, ("words", "scores")), (open_, ("sizes", "windows", "counts"))) for name in names}
-        found = Windows(*(codes.unpack(flat["windows"][k::6], flat["windows"][k + 1::6]) for k in (0, 2, 4)))
-        counts = [np.frombuffer(b"".join(flat["counts"][k::3].to_pylist()), np.uint32).astype(np.int64)
-                  for k in range(3)]
-
-        def total(keys: np.ndarray) -> np.ndarray:
-            values, which = np.unique(keys, return_inverse=True)
-            table = np.bincount(which, counts[0], len(values)).astype(np.int64)
-            everywhere = frequent.count(values)
-            return np.where(everywhere > 0, everywhere, table)[which]
-
-        sums = _scores(found, part, *counts, total, n_words)
-        sizes = flat["sizes"].to_numpy()
-        if len(sums):
-            sums = np.add.reduceat(sums, np.cumsum(sizes) - sizes)
-        ids = [table["doc_ids"].combine_chunks().flatten().to_numpy() for table in (done, open_)]
-        return pa.table({
-            "doc_id": np.concatenate(ids),
-            "n_words": np.concatenate([flat["words"].to_numpy(), np.zeros(len(sums), dtype=np.int64)]),
-            "log_score": np.concatenate([flat["scores"].to_numpy(), sums])})
-
-    return score
+                    [pa.array(column, field.type) for column, field in zip(zip(*out), _ASKED)], schema=_ASKED)
+
+    return ask
+
+
+_SUMS = pa.schema([("section", pa.int64()), ("bucket", pa.int64()), ("size", pa.int64()),
+                   ("sums", pa.list_(pa.binary()))])
+_SUM_COLUMNS = "section long, bucket long, size long, sums array<binary>"
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    """The count of each n-gram of a bucket over all sections, for every section that has it."""
+    sizes = asked["size"].to_pylist()
+    keys = np.concatenate([np.cumsum(_unpack(steps.as_py(), n)) for steps, n in zip(asked["steps"], sizes)])
+    counts = np.concatenate([_unpack(counts.as_py(), n) for counts, n in zip(asked["counts"], sizes)])
+    _, which = np.unique(keys, return_inverse=True)
+    parts = np.split(np.bincount(which, counts)[which], np.cumsum(sizes)[:-1])
+    return pa.table([asked["section"], asked["bucket"], asked["size"],
+                     pa.array([_pack(part) for part in parts], _SUMS.field("sums").type)], schema=_SUMS)
+
+
+def _score(sections: pa.Table, answers: pa.Table) -> pa.Table:
+    """Score the documents of a section by the corpus counts of its n-grams."""
+    row, = sections.to_pylist()
+    sizes, keys = _read_section(row)
+    answers = answers.sort_by("bucket")
+    sums = np.concatenate([_unpack(part.as_py(), n) for part, n in zip(answers["sums"], answers["size"].to_pylist())])
+    n_words, n_texts = sums[:2].astype(np.int64)
+
+    # Equal n-grams lie together in this order, and among them those of one document.
+    order = np.argsort(keys, kind="stable")
+    rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    keys, owners = keys[order], np.tile(rows, 3)[order]
+    new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+    everywhere, own = np.empty((2, len(keys)), dtype=np.int64)
+    everywhere[order] = sums[1 + np.cumsum(new)]
+    new[1:] |= owners[1:] != owners[:-1]
+    n = np.diff(np.append(np.flatnonzero(new), len(keys)))
+    own[order] = np.repeat(n, n)
+
+    word, pair, triple = everywhere.reshape(3, -1)
+    _, other_pair, other_triple = (everywhere - own).reshape(3, -1)
+    firsts = (np.cumsum(sizes) - sizes)[sizes > 0]
+    word_before, pair_before = np.roll(word, 1), np.roll(pair, 1)
+    word_before[firsts] = pair_before[firsts] = n_texts
+    share = np.where(other_triple > 0, other_triple / pair_before, np.where(
+        other_pair > 0, BACKOFF * other_pair / word_before, BACKOFF ** 2 * word / max(n_words, 1)))
+    return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "n_words": sizes,
+                     "log_score": np.bincount(rows, np.log(share), len(sizes))})
 
 
 def language_model_scores(documents: DataFrame, *, frequent_windows: int = FREQUENT,
@@ -314,14 +203,18 @@ def language_model_scores(documents: DataFrame, *, frequent_windows: int = FREQU
     (sum of natural logarithms) and mean_log_score. A null or wordless text has 0 words, score 0 and a
     null mean. Repeated documents count each. ``doc_id`` must be unique; other columns are ignored.
 
-    ``frequent_windows`` and ``bucket_windows`` set how work is spread and do not change results.
+    Documents are counted together until they hold ``frequent_windows`` words and texts, so that a frequent n-gram is
+    sent once for all of them. This and ``bucket_windows`` set how work is spread and do not change results.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    n_words, n_texts, codes = survey(texts.select("text"))
-    frequent = count_frequent(texts.select("text"), n_words + n_texts, frequent_windows)
-    buckets = max(BUCKETS, n_words // bucket_windows)
-    parts = (texts.mapInArrow(_deal(frequent, codes, n_words, buckets), _DEALT_COLUMNS).groupBy("bucket")
-             .applyInArrow(_score_bucket(frequent, codes, n_words), "doc_id long, n_words long, log_score double"))
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(BUCKETS, n_bytes // _BYTES_PER_WORD // bucket_windows)
+    # Both uses of the sections read the same shuffled rows, so texts are split and hashed once.
+    sections = texts.mapInArrow(_sections(frequent_windows), _SECTION_COLUMNS).repartition("section")
+    sums = (sections.mapInArrow(_ask(buckets), _ASKED_COLUMNS).groupBy("bucket")
+            .applyInArrow(_add_up, _SUM_COLUMNS))
+    parts = (sections.groupBy("section").cogroup(sums.groupBy("section"))
+             .applyInArrow(_score, "doc_id long, n_words long, log_score double"))
     return (parts.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"),
                                         F.sum("log_score").alias("log_score"))
             .withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))))

@@ -138,6 +138,31 @@ def test_scores_match_a_plain_model(documents, corpus, no_documents, frequent):
     assert language_model.language_model_scores(no_documents).count() == 0
 
 
+def shuffled_bytes(plan):
+    """Bytes that the exchanges of an executed plan wrote."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_bytes(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_bytes(plan.plan())
+    if kind == "ReusedExchangeExec":
+        return 0
+    own = plan.metrics().apply("shuffleBytesWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled_bytes(plan.children().apply(k)) for k in range(plan.children().size()))
+
+
+def test_frequent_words_are_not_sent_more_often(spark):
+    words = np.random.default_rng(5).integers(0, 400, (2, 200, 200)).min(axis=0)
+    texts = [(doc, " ".join(f"w{word}" for word in row)) for doc, row in enumerate(words)]
+    sent = []
+    for some in (texts[:50], texts):  # many words pass 100 occurrences in the second only
+        scores = language_model.language_model_scores(
+            spark.createDataFrame(some, "doc_id long, text string"), frequent_windows=100)
+        assert len(scores.collect()) == len(some)
+        sent.append(shuffled_bytes(scores._jdf.queryExecution().executedPlan()))
+    assert 0 < sent[1] < 4.2 * sent[0], sent
+
+
 def test_unseen_words_score_below_ordinary_text(spark, corpus):
     gibberish = " ".join(f"unseen{i}" for i in range(300_000))  # made up: no word occurs twice
     texts = [*corpus.items(), (1000, gibberish), (1001, "other0 other1 other2 other3 other4")]
